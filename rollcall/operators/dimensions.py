@@ -109,7 +109,7 @@ def students_dim(students: DataFrame, statuses=("Active", "Left")) -> DataFrame:
                     "gender",
                     tail_int("year_level", 2).alias("year_level"),
                     "form_group", "status",
-                    F.try_to_date(F.trim("date_of_birth"), F.lit("d/M/yyyy")).alias("date_of_birth"),
+                    F.try_to_date(F.trim("date_of_birth"), "d/M/yyyy").alias("date_of_birth"),
                     "house"))
 
 

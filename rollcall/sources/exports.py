@@ -6,7 +6,7 @@ import csv
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,13 @@ def file_headers(spark: SparkSession, root: str) -> DataFrame:
 
     The first line of a file is the first row of the split that starts at
     byte 0; rows of a split keep their order, so the minimum row id among
-    them marks it.  Runs as one distributed aggregation.
+    them marks it.  Runs as one distributed aggregation.  Paths come back
+    decoded, ready to hand to a reader.
     """
     lines = (spark.read.option("recursiveFileLookup", True).text(root)
-             .select("value", F.col("_metadata.file_path").alias("file_path"),
+             .select("value",
+                     F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+                     .alias("file_path"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("_id")))
     return (lines.where(F.col("block") == 0).groupBy("file_path")
@@ -31,8 +34,15 @@ def snake_case(heading: str) -> str:
     return "_".join(w.lower() for w in words)
 
 
+def path_value(path: Column, name: str) -> Column:
+    """The value of a ``<name>=<value>`` folder in a file path, URL-decoded."""
+    raw = F.regexp_extract(path, f"/{re.escape(name)}=([^/]+)/", 1)
+    return F.when(raw != "", F.url_decode(F.regexp_replace(raw, r"\+", "%2B")))
+
+
 def scan_csv_exports(spark: SparkSession, root: str, schema: Mapping[str, str],
-                     renames: Mapping[str, str] | None = None) -> DataFrame:
+                     renames: Mapping[str, str] | None = None,
+                     path_columns: Mapping[str, str] | None = None) -> DataFrame:
     """Read many CSV exports whose headings differ and align the columns by name.
 
     Spark's CSV reader aligns columns by position, which silently swaps
@@ -41,7 +51,9 @@ def scan_csv_exports(spark: SparkSession, root: str, schema: Mapping[str, str],
     layout is read on its own with its headings, then the layouts are
     unioned by name; columns a layout lacks are NULL.  Headings are trimmed
     and turned into snake case (or renamed through ``renames``); values are
-    cast to ``schema``.  Adds ``source_file``.
+    cast to ``schema``.  Adds ``source_file``, the file's name, and each of
+    ``path_columns`` (name to type) from a ``<name>=<value>`` folder above
+    the file; a ``source_file`` folder, where present, names the export.
     """
     headers = file_headers(spark, root)
     layouts = (headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
@@ -53,9 +65,12 @@ def scan_csv_exports(spark: SparkSession, root: str, schema: Mapping[str, str],
         df = (spark.read.option("header", True).option("escape", '"')
               .schema(", ".join(f"`_c{i}` string" for i in range(len(names))))
               .csv(row["files"]))
+        path = F.col("_metadata.file_path")
+        name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
         df = df.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(cols)],
-                       F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-                       .alias("source_file"))
+                       *[path_value(path, c).try_cast(t).alias(c)
+                         for c, t in (path_columns or {}).items()],
+                       F.coalesce(path_value(path, "source_file"), name).alias("source_file"))
         parts.append(df)
     if not parts:
         raise ValueError(f"no CSV exports under {root}")
@@ -65,7 +80,8 @@ def scan_csv_exports(spark: SparkSession, root: str, schema: Mapping[str, str],
     for c in schema:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None))
-    return out.select(*[F.col(c).try_cast(t).alias(c) for c, t in schema.items()], "source_file")
+    return out.select(*[F.col(c).try_cast(t).alias(c) for c, t in schema.items()],
+                      *(path_columns or {}), "source_file")
 
 
 def scan_positional_csv(spark: SparkSession, root: str, schema: str) -> DataFrame:

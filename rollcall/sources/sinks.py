@@ -32,9 +32,32 @@ def export_csv(df: DataFrame, path: str, headings: Mapping[str, str],
     cols = [F.col(c).alias(h) for c, h in headings.items()]
     (df.select(*partition_by, *cols).write.mode("overwrite").partitionBy(*partition_by)
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
+def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = (),
+                partition_by: Sequence[str] = ("school_id",)) -> int:
+    """Overwrite the Parquet table at ``path``; return the rows written.
+
+    With ``cluster_by``, rows are range-partitioned and sorted on
+    (partition columns, cluster columns): a very large school spreads over
+    several tasks instead of landing in one, and each file holds a sorted
+    run.  Without it the write keeps the input's partitioning.  The count is
+    observed during the write, with no second pass over the data.
+    """
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    if cluster_by:
+        keys = list(partition_by) + list(cluster_by)
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(obs.get["rows"])
+
+
 def read_export_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV export written by :func:`export_csv` with its declared schema."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
@@ -90,15 +113,20 @@ def publish_table(df: DataFrame, path: str, cluster_by: Sequence[str],
     return rows
 
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a table written by :func:`publish_table`."""
+def read_published(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read the current version of a table written by :func:`publish_table`.
+
+    With ``schema``, partition columns get their declared types rather than
+    types guessed from folder names.
+    """
     target, fs = _jvm_path(spark, f"{path}/{POINTER}")
     stream = fs.open(target)
     reader = spark.sparkContext._jvm.java.io.BufferedReader(
         spark.sparkContext._jvm.java.io.InputStreamReader(stream))
     version = reader.readLine().strip()
     reader.close()
-    return spark.read.parquet(f"{path}/{version}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{path}/{version}")
 
 
 def write_import_files(batches: DataFrame, rows: DataFrame, path: str,
@@ -111,4 +139,6 @@ def write_import_files(batches: DataFrame, rows: DataFrame, path: str,
     parts = ["school_id", "file_kind", "batch"]
     joined = rows.join(batches, list(keys), "inner")
     (joined.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
-     .option("header", True).option("escape", '"').csv(path))
+     .option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))

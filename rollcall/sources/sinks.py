@@ -92,25 +92,46 @@ def publish_table(df: DataFrame, path: str, cluster_by: Sequence[str],
                          for c in df.columns])
     keys = list(partition_by) + list(cluster_by)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    obs = Observation("published")
+    obs = Observation(f"published-{uuid.uuid4().hex[:8]}")
     clustered = (df.repartitionByRange(n, *[F.col(k) for k in keys])
                  .sortWithinPartitions(*keys)
                  .observe(obs, F.count(F.lit(1)).alias("rows")))
     version = f"v-{uuid.uuid4().hex}"
     clustered.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/{version}")
     rows = int(obs.get["rows"])
-    tmp, fs = _jvm_path(spark, f"{path}/_pointer-{version}")
+    write_pointer(spark, path, version)
+    return rows
+
+
+def write_pointer(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` current under ``root``: write a pointer file, then rename it into place.
+
+    The rename is atomic, so a reader sees the old version or the new one.
+    """
+    tmp, fs = _jvm_path(spark, f"{root}/_pointer-{version}")
     out = fs.create(tmp, True)
     out.write(bytearray(version.encode()))
     out.close()
-    target, _ = _jvm_path(spark, f"{path}/{POINTER}")
+    target, _ = _jvm_path(spark, f"{root}/{POINTER}")
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), hconf)
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context.rename(tmp, target, overwrite)
-    return rows
+
+
+def read_pointer(spark: SparkSession, root: str) -> str | None:
+    """The current version under ``root``, or None when nothing was published there."""
+    target, fs = _jvm_path(spark, f"{root}/{POINTER}")
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+    version = reader.readLine().strip()
+    reader.close()
+    return version
 
 
 def read_published(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -119,12 +140,7 @@ def read_published(spark: SparkSession, path: str, schema=None) -> DataFrame:
     With ``schema``, partition columns get their declared types rather than
     types guessed from folder names.
     """
-    target, fs = _jvm_path(spark, f"{path}/{POINTER}")
-    stream = fs.open(target)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-    version = reader.readLine().strip()
-    reader.close()
+    version = read_pointer(spark, path)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{path}/{version}")
 

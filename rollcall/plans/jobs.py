@@ -30,7 +30,8 @@ from rollcall.operators import writing as wr
 from rollcall.plans import assessments, roster
 from rollcall.session import ensure_checkpoint_dir
 from rollcall.sources.exports import scan_csv_exports, scan_positional_csv
-from rollcall.sources.sinks import publish_table, read_published, write_table
+from rollcall.sources.sinks import (RESULTS_HEADINGS, export_csv, publish_table, read_export_csv,
+                                    read_published, write_table)
 from rollcall.sources.tables import SCHEMAS, Tables
 
 #: Columns of the half-day attendance export in file order, then its folders.
@@ -279,3 +280,57 @@ def national_questions_job(spark: SparkSession, tables_dir: str,
         os.path.join(out, "question_summary"), partition_by=())
     _write_counts(spark, out, counts)
     return summary
+
+
+#: Declared types of the results fact export, under its native headings.
+RESULTS_EXPORT_SCHEMA = (
+    "Time date, LearningArea string, SubjectName string, ClassCode string, TeacherCode string, "
+    "StudentCode string, ResultName string, ResultGrade string, ResultScore double, Type string, "
+    "school_id bigint")
+
+#: Types the published results summary is cast to, by column name.
+SUMMARY_TYPES = {"school_id": "bigint", "time": "date", "learning_area": "string",
+                 "student_code": "string", "academic": "double", "standards": "double",
+                 "work_habits": "double"}
+
+
+def reports_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the results fact as CSV under its native headings, one folder per school.
+
+    Returns the written files read back with those headings and their
+    declared types.
+    """
+    out = out_dir or job_dir(spark, "reports_csv")
+    t = Tables(spark, tables_dir)
+    classes_typed = dims.classes_dim(t.classes)
+    fact = rep.results_fact(
+        rep.learning_task_results(t.learning_tasks, dims.enrolments_dim(t.enrolments, classes_typed),
+                                  classes_typed),
+        rep.semester_report_results(t.semester_reports, classes_typed))
+    path = os.path.join(out, "results_fact_csv")
+    export_csv(fact, path, RESULTS_HEADINGS)
+    back = read_export_csv(spark, path, RESULTS_EXPORT_SCHEMA)
+    return back.select("school_id", *RESULTS_HEADINGS.values())
+
+
+def publish_results_summary(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Replace the published results summary with a typed copy clustered by student, time and area.
+
+    The row count observed while writing is stored beside the table in
+    ``row_counts``; returns the published table.
+    """
+    out = out_dir or job_dir(spark, "published_summary")
+    t = Tables(spark, tables_dir)
+    classes_typed = dims.classes_dim(t.classes)
+    fact = rep.results_fact(
+        rep.learning_task_results(t.learning_tasks, dims.enrolments_dim(t.enrolments, classes_typed),
+                                  classes_typed),
+        rep.semester_report_results(t.semester_reports, classes_typed))
+    summary = rep.results_summary(fact)
+    path = os.path.join(out, "results_summary")
+    rows = publish_table(summary, path, ["student_code", "time", "learning_area"],
+                         casts=SUMMARY_TYPES)
+    _write_counts(spark, out, {"results_summary": rows})
+    schema = ", ".join(f"{c} {t}" for c, t in SUMMARY_TYPES.items())
+    return read_published(spark, path, schema).select(*SUMMARY_TYPES)

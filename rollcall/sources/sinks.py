@@ -59,8 +59,14 @@ def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = (),
 
 
 def read_export_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV export written by :func:`export_csv` with its declared schema."""
+    """Read a CSV export written by :func:`export_csv` with its declared schema.
+
+    An unquoted empty field is NULL and a quoted one (``""``) an empty
+    text: the parser hands unquoted empties over as ``nullValue``, so a
+    marker no export holds keeps the two apart.
+    """
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("nullValue", "\u0000")
             .schema(schema).csv(path))
 
 

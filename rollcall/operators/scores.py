@@ -96,7 +96,7 @@ def backfill_year_level(scores: DataFrame, students_typed: DataFrame, as_of: str
                     "scale_score", "test", "category"))
 
 
-def year_level_at_test(sittings: DataFrame) -> DataFrame:
+def level_at_test() -> Column:
     """The year level held when a sitting was last updated, from its level history.
 
     The first history entry, in stored order, with start < t < end (both
@@ -104,7 +104,12 @@ def year_level_at_test(sittings: DataFrame) -> DataFrame:
     """
     t = epoch_seconds("updated")
     hit = F.get(F.filter("year_history", lambda h: (h["start_sec"] < t) & (h["end_sec"] > t)), 0)
-    return sittings.select("sitting_id", "updated", hit["value"].alias("year_level_at_test"))
+    return hit["value"]
+
+
+def year_level_at_test(sittings: DataFrame) -> DataFrame:
+    """Each sitting's year level at the time it was last updated."""
+    return sittings.select("sitting_id", "updated", level_at_test().alias("year_level_at_test"))
 
 
 def response_mark(outcome: Column, answer: Column) -> Column:

@@ -102,9 +102,43 @@ def scan_script_payloads(spark: SparkSession, root: str, schema: str,
     Each file is one document and cannot be split, so parallelism comes
     from the number of files; parsing stays in the JVM (``from_json``).
     """
-    files = spark.read.option("wholetext", True).text(root)
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     first_line = F.substring_index(F.col("value"), "\n", 1)
     body = F.substring(first_line, prefix_chars + 1, 1 << 30)
     return (files.select(F.col("_metadata.file_path").alias("path"),
                          F.from_json(body, schema).alias("doc"))
             .select("path", "doc.*"))
+
+
+def read_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Saved pages and text documents under ``root`` as ``(path, body)``, one row per file.
+
+    A page is parsed whole, so parallelism comes from the number of files;
+    every file is one bounded document.
+    """
+    return (spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+            .select(F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+                    .alias("path"), F.col("value").alias("body")))
+
+
+def scan_pipe_reports(spark: SparkSession, root: str, columns: list[str],
+                      drop_footer: bool = False, fill_blanks: bool = False) -> DataFrame:
+    """Pipe-delimited reports: the header line dropped, optionally the footer line too.
+
+    Each file is read whole to know which line is last; the lines are then
+    exploded with their positions and parsed as CSV with ``|`` between
+    fields, all as text.  With ``fill_blanks`` empty and missing fields
+    become empty text.
+    """
+    files = read_pages(spark, root)
+    lines = F.split(F.regexp_replace("body", r"\r?\n$", ""), r"\r?\n")
+    exploded = files.select("path", F.posexplode(lines).alias("pos", "line"),
+                            F.size(lines).alias("n"))
+    keep = F.col("pos") > 0
+    if drop_footer:
+        keep = keep & (F.col("pos") < F.col("n") - 1)
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    parsed = (exploded.where(keep)
+              .select("path", "pos", F.from_csv("line", schema, {"sep": "|"}).alias("r"))
+              .select("path", F.col("pos").alias("line"), "r.*"))
+    return parsed.fillna("", subset=columns) if fill_blanks else parsed

@@ -37,3 +37,18 @@ def ordinal_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     joined = numbered.join(offsets, [*group_cols, "_pid"], "inner")
     return (joined.withColumn(name, F.col("_pos") - F.col("_first") + F.col("_before") + 1)
             .drop("_pid", "_pos", "_cnt", "_first", "_before"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over every core before heavy per-row work, if its scan has fewer partitions.
+
+    A few large files (or one row group) give a scan with fewer tasks than
+    cores; rows that are about to be multiplied (each sitting by its form's
+    questions, say) are then shuffled round-robin first, which moves the
+    input once instead of the multiplied rows.  A scan that already has at
+    least one partition per core is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

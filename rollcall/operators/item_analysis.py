@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.dates import DEFAULT_TZ, local_midnight_utc
+from rollcall.functions.lookups import MAX_BROADCAST_ROWS
+from rollcall.functions.ranking import spread
 from rollcall.operators.scores import CORRECT_MARK, response_mark
 
 # Labels of bins relative to the question, when the bin offset and count differ in parity.
@@ -84,14 +86,27 @@ def _expanded(sittings: DataFrame, items: DataFrame, start: str, end: str,
     broadcasts it; each sitting's response to a question is read from its
     own response array, with no shuffle.
     """
-    s = sittings_in_range(sittings, start, end, tz).select(
-        "sitting_id", "form_id", "scale_score", "responses")
+    s = spread(sittings_in_range(sittings, start, end, tz).select(
+        "sitting_id", "form_id", "scale_score", "responses"))
     q = items.select("form_id", F.col("position").alias("question"), "difficulty")
     rows = s.join(q, "form_id", "inner")
     hit = F.get(F.filter("responses", lambda r: r["question"] == F.col("question")), 0)
     return rows.withColumn("response", response_mark(hit["outcome"], hit["answer"])).drop("responses")
 
 
+def _bounded_params(params: DataFrame, items: DataFrame) -> DataFrame:
+    """Broadcast the bin parameters when the catalogue bounds them.
+
+    There is at most one parameter row per catalogue question, so counting
+    the (small) catalogue bounds the parameters without computing them; the
+    sittings-by-questions rows then stay where they are instead of being
+    shuffled to meet their parameters.
+    """
+    if items.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        return F.broadcast(params)
+    return params
+
+
 def _binned(rows: DataFrame, params: DataFrame) -> DataFrame:
     joined = rows.join(params.drop("difficulty"), ["form_id", "question"], "inner")
     edges_passed = F.aggregate(
@@ -107,7 +122,7 @@ def ability_bins(sittings: DataFrame, items: DataFrame, start: str, end: str,
                  tz: str = DEFAULT_TZ) -> DataFrame:
     """Each in-range sitting's ability bin for every question of its form."""
     rows = _expanded(sittings, items, start, end, tz)
-    params = question_bins(rows, items)
+    params = _bounded_params(question_bins(rows, items), items)
     return _binned(rows, params).select("sitting_id", "form_id", "question", "scale_score",
                                         "bin", "label")
 
@@ -125,7 +140,7 @@ def response_profile(sittings: DataFrame, items: DataFrame, start: str, end: str
     params = question_bins(rows, items)
     if min_sittings is not None:
         params = params.where(F.col("n") > min_sittings)
-    binned = _binned(rows, params)
+    binned = _binned(rows, _bounded_params(params, items))
     counts = (binned.groupBy("form_id", "question", "bin")
               .agg(F.count(F.lit(1)).alias("bin_total"),
                    *[F.count(F.when(F.col("response") == r, 1)).alias(f"_c{i}")

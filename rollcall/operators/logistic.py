@@ -32,6 +32,14 @@ def _sums(data: DataFrame, coef: DataFrame, keys: list[str], x: str, y: str) ->
         F.sum(w * F.col(x) * F.col(x)).alias("h11"))
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` computing it once: the reliable checkpoint rereads its input, so cache it first."""
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 def _det():
     return F.col("h00") * F.col("h11") - F.col("h01") * F.col("h01")
 
@@ -61,7 +69,7 @@ def fit_logistic(data: DataFrame, keys: list[str], x: str = "x", y: str = "y",
         F.max(F.when(F.col(y) == 0, F.col(x))).alias("max0"))
     stats = stats.withColumn("fittable", F.coalesce(
         (F.col("min1") < F.col("max0")) & (F.col("min0") < F.col("max1")), F.lit(False)))
-    stats = stats.checkpoint()
+    stats = _materialise(stats)
     coef = (stats.where("fittable").select(*keys)
             .withColumn("b0", F.lit(0.0)).withColumn("b1", F.lit(0.0))
             .withColumn("done", F.lit(False)))
@@ -77,8 +85,8 @@ def fit_logistic(data: DataFrame, keys: list[str], x: str = "x", y: str = "y",
         coef = (coef.join(upd, keys, "left")
                 .select(*keys,
                         F.coalesce("nb0", "b0").alias("b0"), F.coalesce("nb1", "b1").alias("b1"),
-                        F.coalesce("ndone", "done").alias("done"))
-                .checkpoint())
+                        F.coalesce("ndone", "done").alias("done")))
+        coef = _materialise(coef)
         step += 1
         if coef.where(~F.col("done")).limit(1).count() == 0:
             break
@@ -91,6 +99,74 @@ def fit_logistic(data: DataFrame, keys: list[str], x: str = "x", y: str = "y",
     out = stats.select(*keys, "n").join(fitted, keys, "left")
     result = out.select(*keys, "n", "intercept", "slope", "var_intercept", "cov", "var_slope",
                         F.col("intercept").isNotNull().alias("converged"))
-    result = result.checkpoint()
+    result = _materialise(result)
     data.unpersist()
     return result
+
+
+def _newton_numpy(xs, ys, max_steps: int, tol: float):
+    """Newton's method for one group: (intercept, slope, covariance entries, converged)."""
+    import numpy as np
+    b0 = b1 = 0.0
+    for _ in range(max_steps):
+        p = 1.0 / (1.0 + np.exp(-(b0 + b1 * xs)))
+        w, r = p * (1.0 - p), ys - p
+        g0, g1 = r.sum(), (r * xs).sum()
+        h00, h01, h11 = w.sum(), (w * xs).sum(), (w * xs * xs).sum()
+        det = h00 * h11 - h01 * h01
+        if not det:
+            return None
+        d0, d1 = (h11 * g0 - h01 * g1) / det, (h00 * g1 - h01 * g0) / det
+        b0, b1 = b0 + d0, b1 + d1
+        if max(abs(d0), abs(d1)) < tol:
+            p = 1.0 / (1.0 + np.exp(-(b0 + b1 * xs)))
+            w = p * (1.0 - p)
+            h00, h01, h11 = w.sum(), (w * xs).sum(), (w * xs * xs).sum()
+            det = h00 * h11 - h01 * h01
+            return b0, b1, h11 / det, -h01 / det, h00 / det
+    return None
+
+
+def fit_logistic_per_group(data: DataFrame, keys: list[str], x: str = "x", y: str = "y",
+                           max_steps: int = MAX_STEPS, tol: float = TOLERANCE) -> DataFrame:
+    """The same fit as :func:`fit_logistic`, each group solved inside one task.
+
+    For groups known to be bounded (each comes from one document, say) this
+    needs a single shuffle instead of one aggregation per Newton step: rows
+    are grouped by ``keys`` and each group's Newton iterations run on its
+    columns with NumPy.  Groups without a finite optimum, or that do not
+    converge, get ``converged = false`` and NULL numbers, as in
+    :func:`fit_logistic`.
+    """
+    import numpy as np
+    import pandas as pd
+
+    key_types = dict(data.dtypes)
+    schema = (", ".join(f"{k} {key_types[k]}" for k in keys)
+              + ", n long, intercept double, slope double, var_intercept double, cov double, "
+                "var_slope double, converged boolean")
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        xs = pdf[x].to_numpy(dtype=float)
+        ys = pdf[y].to_numpy(dtype=float)
+        ones, zeros = xs[ys == 1], xs[ys == 0]
+        fittable = (len(ones) > 0 and len(zeros) > 0 and ones.min() < zeros.max()
+                    and zeros.min() < ones.max())
+        res = _newton_numpy(xs, ys, max_steps, tol) if fittable else None
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        row["n"] = [len(pdf)]
+        for name, i in (("intercept", 0), ("slope", 1), ("var_intercept", 2), ("cov", 3),
+                        ("var_slope", 4)):
+            row[name] = [float(res[i]) if res else np.nan]
+        row["converged"] = [res is not None]
+        return pd.DataFrame(row)
+
+    # An explicit partition count keeps the Python stage spread over every core; adaptive
+    # execution would otherwise merge a small input into one partition and one worker.
+    parallelism = data.sparkSession.sparkContext.defaultParallelism
+    fitted = (data.select(*keys, F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y))
+              .repartition(parallelism, *keys)
+              .groupBy(*keys).applyInPandas(fit, schema))
+    nulls = {c: F.when(F.col("converged"), F.col(c))
+             for c in ("intercept", "slope", "var_intercept", "cov", "var_slope")}
+    return fitted.withColumns(nulls)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.logistic import fit_logistic
+from rollcall.operators.logistic import fit_logistic_per_group
 
 # Outcome domains: (column, display name).
 DOMAINS = (("reading", "Reading"), ("writing", "Writing"), ("spelling", "Spelling"),
@@ -154,10 +154,16 @@ def scored_responses(responses: DataFrame, questions: DataFrame) -> DataFrame:
 
 
 def fit_domain_curves(scored: DataFrame) -> DataFrame:
-    """Logistic curve of correctness on ability gap per payload and non-writing domain."""
+    """Logistic curve of correctness on ability gap per payload and non-writing domain.
+
+    A group's answers all come from one payload document, so a group is
+    bounded by one document and is fitted inside one task after a single
+    shuffle.
+    """
     data = scored.where(~F.col("domain_name").eqNullSafe(NON_MODELLED_DOMAIN))
-    return fit_logistic(data.select("payload_id", "domain_name", F.col("delta").alias("x"), "y"),
-                        ["payload_id", "domain_name"])
+    return fit_logistic_per_group(
+        data.select("payload_id", "domain_name", F.col("delta").alias("x"), "y"),
+        ["payload_id", "domain_name"])
 
 
 def expected_scores(scored: DataFrame, curves: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each job reads the export tables it needs with their declared schemas,
 runs the operators of one subject area and writes every table it produces
-as Parquet under an output folder, replacing what an earlier run wrote
-there.  Later steps read the written stages back rather than recomputing
+under an output folder as a new version (see :mod:`rollcall.sources.sinks`):
+a rerun replaces what readers see and deletes nothing.  Later steps read the written stages back rather than recomputing
 them, so each stage's lineage is cut and a lost executor only reruns the
 current stage.  A job returns its main table, read from what it wrote.
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import attendance as att
@@ -31,7 +31,7 @@ from rollcall.plans import assessments, roster
 from rollcall.session import ensure_checkpoint_dir
 from rollcall.sources.exports import scan_csv_exports, scan_positional_csv
 from rollcall.sources.sinks import (RESULTS_HEADINGS, export_csv, publish_table, read_export_csv,
-                                    read_published, write_table)
+                                    read_published, write_import_files, write_table)
 from rollcall.sources.tables import SCHEMAS, Tables
 
 #: Columns of the half-day attendance export in file order, then its folders.
@@ -53,15 +53,15 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 def _stage(df: DataFrame, path: str, cluster_by=(), partition_by=("school_id",)) -> tuple[DataFrame, int]:
-    """Write a stage and read it back with the same schema and column order."""
-    rows = write_table(df, path, cluster_by, partition_by)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a stage as a new version and read it back with the same schema and column order."""
+    written, rows = write_table(df, path, cluster_by, partition_by)
+    back = df.sparkSession.read.schema(df.schema).parquet(written)
     return back.select(*df.columns), rows
 
 
 def _write_counts(spark: SparkSession, out: str, counts: dict[str, int]) -> None:
-    spark.createDataFrame(sorted(counts.items()), "table string, rows bigint") \
-        .coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
+    counted = spark.createDataFrame(sorted(counts.items()), "table string, rows bigint")
+    write_table(counted.coalesce(1), os.path.join(out, "row_counts"), partition_by=())
 
 
 def school_results_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -203,23 +203,11 @@ def roster_updates_job(spark: SparkSession, tables_dir: str, out_dir: str | None
         os.path.join(out, "roster_changes"), ["username"])
     batches = ro.import_batches(changes)
     files = batches.join(changes, ["school_id", "username"], "inner")
-    counts["import_files"] = _write_import_csv(files, os.path.join(out, "import_files"))
+    counts["import_files"] = write_import_files(files, os.path.join(out, "import_files"))
     _write_counts(spark, out, counts)
     return changes
 
 
-def _write_import_csv(files: DataFrame, path: str) -> int:
-    """One CSV file per (school, file kind, batch): shuffled on that key so each batch is one task."""
-    obs = Observation("import-rows")
-    parts = ["school_id", "file_kind", "batch"]
-    (files.repartition(*parts).observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").partitionBy(*parts)
-     .option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-    return int(obs.get["rows"])
-
-
 def writing_tables_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writing sittings to per-student writing scores and the long criterion table."""
     out = out_dir or job_dir(spark, "writing_tables")

@@ -12,7 +12,7 @@ from rollcall.operators import dimensions as dims
 from rollcall.operators import letters as let
 from rollcall.operators import scores as sc
 from rollcall.plans.assessments import AS_OF
-from rollcall.sources.sinks import read_export_csv
+from rollcall.sources.sinks import read_export_csv, write_csv
 from rollcall.sources.tables import Tables
 
 #: Test and form of the wide group report.
@@ -58,8 +58,5 @@ def parent_letters_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or job_dir(spark, "parent_letters")
     table = parent_letter_table(spark, tables_dir)
     path = os.path.join(out, "parent_letters")
-    (table.repartitionByRange("school_id", "username").write.mode("overwrite")
-     .partitionBy("school_id").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    write_csv(table.repartitionByRange("school_id", "username"), path)
     return read_export_csv(spark, path, table.schema).select(*table.columns)

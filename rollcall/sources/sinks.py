@@ -1,11 +1,20 @@
-"""Sinks: native CSV exports, published tables and import files.
+"""Sinks: versioned tables, native CSV exports and import files.
 
 Every sink writes with Spark's writers, so the work stays distributed and
 a lost executor only reruns its own tasks.
+
+Outputs are append-only.  A table lives under a root folder as versions:
+each write goes to a fresh ``v-<id>`` folder and, once complete, is made
+current by creating an empty marker ``_versions/<time>-v-<id>``; the
+current version is the one with the latest marker.  Nothing is ever
+deleted or replaced, so a reader sees a whole version, a rerun replaces
+what readers see without removing anything, and clearing old versions is
+left to the storage's own retention.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -20,25 +29,48 @@ RESULTS_HEADINGS = {
     "type": "Type",
 }
 
+VERSIONS = "_versions"
 
-def export_csv(df: DataFrame, path: str, headings: Mapping[str, str],
-               partition_by: Sequence[str] = ("school_id",)) -> None:
-    """Write chosen columns, in order, under their native headings.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    One folder per partition value (a school); quotes inside quoted text
-    are doubled, NULL is written as an empty field and an empty text as
-    ``""``, so a reader can tell them apart.
-    """
-    cols = [F.col(c).alias(h) for c, h in headings.items()]
-    (df.select(*partition_by, *cols).write.mode("overwrite").partitionBy(*partition_by)
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+
+def _jvm_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def new_version() -> str:
+    return f"v-{uuid.uuid4().hex}"
+
+
+def write_pointer(spark: SparkSession, root: str, version: str) -> None:
+    """Make ``version`` current under ``root`` by creating its marker; nothing is replaced."""
+    marker, fs = _jvm_path(spark, f"{root}/{VERSIONS}/{time.time_ns():020d}-{version}")
+    fs.create(marker, False).close()
+
+
+def read_pointer(spark: SparkSession, root: str) -> str | None:
+    """The current version under ``root`` (latest marker), or None when none was made."""
+    folder, fs = _jvm_path(spark, f"{root}/{VERSIONS}")
+    if not fs.exists(folder):
+        return None
+    names = sorted(n for n in (s.getPath().getName() for s in fs.listStatus(folder))
+                   if "-v-" in n and not n.startswith((".", "_")))
+    return names[-1].split("-", 1)[1] if names else None
+
+
+def current_path(spark: SparkSession, root: str) -> str:
+    version = read_pointer(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no version written under {root}")
+    return f"{root}/{version}"
 
 
-def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = (),
-                partition_by: Sequence[str] = ("school_id",)) -> int:
-    """Overwrite the Parquet table at ``path``; return the rows written.
+def write_table(df: DataFrame, root: str, cluster_by: Sequence[str] = (),
+                partition_by: Sequence[str] = ("school_id",)) -> tuple[str, int]:
+    """Write ``df`` as a new Parquet version under ``root``; return its folder and row count.
 
     With ``cluster_by``, rows are range-partitioned and sorted on
     (partition columns, cluster columns): a very large school spreads over
@@ -51,116 +83,81 @@ def write_table(df: DataFrame, path: str, cluster_by: Sequence[str] = (),
         keys = list(partition_by) + list(cluster_by)
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
-
-
-def read_export_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV export written by :func:`export_csv` with its declared schema.
-
-    An unquoted empty field is NULL and a quoted one (``""``) an empty
-    text: the parser hands unquoted empties over as ``nullValue``, so a
-    marker no export holds keeps the two apart.
-    """
-    return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-            .option("multiLine", True).option("nullValue", "\u0000")
-            .schema(schema).csv(path))
-
-
-def _jvm_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-POINTER = "_CURRENT"
+    version = new_version()
+    writer.parquet(f"{root}/{version}")
+    rows = int(obs.get["rows"])
+    write_pointer(df.sparkSession, root, version)
+    return f"{root}/{version}", rows
 
 
 def publish_table(df: DataFrame, path: str, cluster_by: Sequence[str],
                   partition_by: Sequence[str] = ("school_id",),
                   casts: Mapping[str, str] | None = None) -> int:
-    """Replace the table at ``path`` with a typed, clustered copy; return its row count.
+    """Publish a typed copy of ``df`` clustered on ``cluster_by`` as the current version; return its rows.
 
-    Columns are cast by name.  Rows are range-partitioned and sorted on
+    Columns are cast by name; rows are range-partitioned and sorted on
     (partition columns, cluster columns), so each school's files hold
-    contiguous, sorted runs of students.  The new copy is written to a fresh
-    version folder and then made current by renaming a one-line pointer file
-    into place, a single atomic rename: readers see the old table or the new
-    one, never a mix.  The count is observed during the write, with no
-    second pass.
+    contiguous, sorted runs of students.
     """
-    spark = df.sparkSession
     if casts:
         df = df.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c)
                          for c in df.columns])
-    keys = list(partition_by) + list(cluster_by)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    obs = Observation(f"published-{uuid.uuid4().hex[:8]}")
-    clustered = (df.repartitionByRange(n, *[F.col(k) for k in keys])
-                 .sortWithinPartitions(*keys)
-                 .observe(obs, F.count(F.lit(1)).alias("rows")))
-    version = f"v-{uuid.uuid4().hex}"
-    clustered.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/{version}")
-    rows = int(obs.get["rows"])
-    write_pointer(spark, path, version)
-    return rows
+    return write_table(df, path, cluster_by, partition_by)[1]
 
 
-def write_pointer(spark: SparkSession, root: str, version: str) -> None:
-    """Make ``version`` current under ``root``: write a pointer file, then rename it into place.
+def read_published(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read the current version of a table written by :func:`write_table` or :func:`publish_table`.
 
-    The rename is atomic, so a reader sees the old version or the new one.
+    With ``schema``, partition columns get their declared types rather than
+    types guessed from folder names.
     """
-    tmp, fs = _jvm_path(spark, f"{root}/_pointer-{version}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode()))
-    out.close()
-    target, _ = _jvm_path(spark, f"{root}/{POINTER}")
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), hconf)
-    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(tmp, target, overwrite)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(current_path(spark, path))
 
 
-def read_pointer(spark: SparkSession, root: str) -> str | None:
-    """The current version under ``root``, or None when nothing was published there."""
-    target, fs = _jvm_path(spark, f"{root}/{POINTER}")
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-    version = reader.readLine().strip()
-    reader.close()
-    return version
+def write_csv(df: DataFrame, root: str, partition_by: Sequence[str] = ("school_id",)) -> tuple[str, int]:
+    """Write ``df`` as a new CSV version under ``root``, one folder per partition value.
 
+    Quotes inside quoted text are doubled, spaces are kept, NULL is written
+    as an empty field and an empty text as ``""``.
+    """
+    obs = Observation(f"csv-rows-{uuid.uuid4().hex[:8]}")
+    version = new_version()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.options(**CSV_OPTIONS).csv(f"{root}/{version}")
+    rows = int(obs.get["rows"])
+    write_pointer(df.sparkSession, root, version)
+    return f"{root}/{version}", rows
 
-def read_published(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read the current version of a table written by :func:`publish_table`.
 
-    With ``schema``, partition columns get their declared types rather than
-    types guessed from folder names.
+def export_csv(df: DataFrame, root: str, headings: Mapping[str, str],
+               partition_by: Sequence[str] = ("school_id",)) -> str:
+    """Write chosen columns, in order, under their native headings; return the version folder."""
+    cols = [F.col(c).alias(h) for c, h in headings.items()]
+    return write_csv(df.select(*partition_by, *cols), root, partition_by)[0]
+
+
+def read_export_csv(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Read the current version of a CSV export with its declared schema.
+
+    An unquoted empty field is NULL and a quoted one (``""``) an empty
+    text: the parser hands unquoted empties over as ``nullValue``, so a
+    marker no export holds keeps the two apart.
     """
-    version = read_pointer(spark, path)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path}/{version}")
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", True)
+            .option("nullValue", "\u0000").schema(schema).csv(current_path(spark, root)))
 
 
-def write_import_files(batches: DataFrame, rows: DataFrame, path: str,
-                       keys: Sequence[str] = ("school_id", "username")) -> None:
-    """One CSV file per (school, file kind, batch) of import rows.
+def write_import_files(files: DataFrame, root: str) -> int:
+    """One CSV file per (school, file kind, batch) of import rows, as a new version; return the rows.
 
     Rows are shuffled on the batch key so each batch lands in exactly one
     task and one file; update batches hold at most their batch size.
     """
     parts = ["school_id", "file_kind", "batch"]
-    joined = rows.join(batches, list(keys), "inner")
-    (joined.repartition(*parts).write.mode("overwrite").partitionBy(*parts)
-     .option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    return write_csv(files.repartition(*parts), root, parts)[1]

@@ -7,10 +7,11 @@ crash resumes where the last committed batch ended, so each file lands
 once.  Runs use ``trigger(availableNow=True)``: each run takes every file
 present when it starts, in bounded batches, and stops.
 
-Tables are versioned folders under a root with a one-line pointer naming
-the current version.  A forced refresh builds a new version from every
-file, with a fresh checkpoint, and then moves the pointer; readers never
-see a half-built table and nothing is deleted.
+Tables are versioned folders under a root; a version becomes current when
+its marker is created (see :mod:`rollcall.sources.sinks`).  A forced
+refresh builds a new version from every file, with a fresh checkpoint, and
+then marks it current; readers never see a half-built table and nothing is
+deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators import dimensions as dims
@@ -84,10 +85,34 @@ def _summary(reports: DataFrame, tasks: DataFrame, classes_typed: DataFrame,
     return rep.results_summary(fact).withColumn("shard", _shard())
 
 
-def _overwrite_shards(summary: DataFrame, path: str) -> None:
-    (summary.repartition("school_id", "shard").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("school_id", "shard")
-     .parquet(path))
+COMMITS = "_commits"
+
+
+def _write_shards(spark: SparkSession, summary: DataFrame, summary_root: str, index: int) -> None:
+    """Write recomputed shards as a new batch folder, then create its commit marker."""
+    attempt = uuid.uuid4().hex[:12]
+    folder = os.path.join(summary_root, f"b-{index:012d}-{attempt}")
+    summary.repartition("school_id", "shard").write.mode("errorifexists").parquet(folder)
+    marker = os.path.join(summary_root, COMMITS, f"{index:012d}-{attempt}")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(marker)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+
+
+def _committed_batches(spark: SparkSession, summary_root: str) -> list[str]:
+    """Folder of each committed batch; a batch run twice (after a restart) keeps its last attempt."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(summary_root, COMMITS))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    latest: dict[str, str] = {}
+    for name in sorted(st.getPath().getName() for st in fs.listStatus(folder)):
+        if name.startswith((".", "_")):
+            continue
+        index, attempt = name.split("-", 1)
+        latest[index] = attempt
+    return [os.path.join(summary_root, f"b-{i}-{a}") for i, a in sorted(latest.items())]
 
 
 def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: str, root: str,
@@ -95,43 +120,50 @@ def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: st
     """Keep the results summary current as report files arrive; return the summary.
 
     Classes, enrolments and learning tasks are static and read from
-    ``tables_dir``; report files stream in from ``landing``.  Each batch
-    appends its rows to a raw table under its batch id (a replayed batch
-    overwrites its own folder, so it counts once), then recomputes the
-    summary only for the (school, student shard) partitions the batch
-    touched, from all raw rows and tasks of those shards, and overwrites
-    just those partitions.  A new version starts from the summary of the
-    learning tasks alone.
+    ``tables_dir``; report files stream in from ``landing``.  A run first
+    lands new files' rows in a raw table through the file sink (each file
+    once), then streams those rows on: each batch recomputes the summary of
+    the (school, student shard) partitions it touched, from all raw rows
+    and tasks of those shards, and writes them as a new committed batch.
+    Readers keep, per shard, the rows of its latest batch, so per-batch work
+    follows what changed, not the whole table.  A new version starts from
+    the summary of the learning tasks alone.  Nothing is overwritten.
     """
     version, new = _version(spark, root, refresh)
     path = os.path.join(root, version)
-    raw_path, summary_path = os.path.join(path, "raw"), os.path.join(path, "summary")
+    raw_data, summary_root = os.path.join(path, "raw", "data"), os.path.join(path, "summary")
     t = Tables(spark, tables_dir)
     classes_path, enrol_path = os.path.join(path, "classes"), os.path.join(path, "enrolments")
     if new:
-        classes_typed = dims.classes_dim(t.classes)
-        classes_typed.write.mode("overwrite").parquet(classes_path)
+        dims.classes_dim(t.classes).write.mode("errorifexists").parquet(classes_path)
         dims.enrolments_dim(t.enrolments, spark.read.parquet(classes_path)) \
-            .write.mode("overwrite").parquet(enrol_path)
+            .write.mode("errorifexists").parquet(enrol_path)
     classes_typed, enrol = spark.read.parquet(classes_path), spark.read.parquet(enrol_path)
     tasks = t.learning_tasks.withColumn("shard", _shard())
-    empty_reports = spark.createDataFrame([], SCHEMAS["semester_reports"])
     if new:
-        _overwrite_shards(_summary(empty_reports, tasks.drop("shard"), classes_typed, enrol),
-                          summary_path)
+        empty_reports = spark.createDataFrame([], SCHEMAS["semester_reports"])
+        _write_shards(spark, _summary(empty_reports, tasks.drop("shard"), classes_typed, enrol),
+                      summary_root, 0)
+
+    landed = (_export_stream(spark, landing, "semester_reports").writeStream
+              .format("parquet").outputMode("append")
+              .option("checkpointLocation", os.path.join(path, "raw", "_checkpoint"))
+              .trigger(availableNow=True).start(raw_data))
+    landed.awaitTermination()
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(raw_path, f"batch_id={batch_id}"))
         touched = batch.select("school_id", _shard().alias("shard")).distinct()
-        raw = (spark.read.schema(SCHEMAS["semester_reports"]).parquet(raw_path)
+        raw = (spark.read.schema(SCHEMAS["semester_reports"]).parquet(raw_data)
                .withColumn("shard", _shard()))
         reports = raw.join(touched, ["school_id", "shard"], "left_semi").drop("shard")
         shard_tasks = tasks.join(touched, ["school_id", "shard"], "left_semi").drop("shard")
-        _overwrite_shards(_summary(reports, shard_tasks, classes_typed, enrol), summary_path)
+        _write_shards(spark, _summary(reports, shard_tasks, classes_typed, enrol), summary_root,
+                      batch_id + 1)
 
-    query = (_export_stream(spark, landing, "semester_reports").writeStream
-             .foreachBatch(apply_batch)
-             .option("checkpointLocation", os.path.join(path, "_checkpoint"))
+    query = (spark.readStream.schema(SCHEMAS["semester_reports"])
+             .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(raw_data)
+             .writeStream.foreachBatch(apply_batch)
+             .option("checkpointLocation", os.path.join(summary_root, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if new:
@@ -140,10 +172,15 @@ def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: st
 
 
 def read_results_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The current streamed results summary."""
+    """The current streamed results summary: per (school, shard), the rows of its latest batch."""
     version = read_pointer(spark, root)
+    folders = _committed_batches(spark, os.path.join(root, version, "summary"))
     schema = ("school_id bigint, time date, learning_area string, student_code string, "
               "academic double, standards double, work_habits double, shard int")
-    return (spark.read.schema(schema).parquet(os.path.join(root, version, "summary"))
+    rows = (spark.read.schema(schema).parquet(*folders)
+            .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"/b-([0-9]+)-", 1)
+                        .cast("long")))
+    latest = F.max("batch").over(Window.partitionBy("school_id", "shard"))
+    return (rows.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest"))
             .select("school_id", "time", "learning_area", "student_code", "academic",
                     "standards", "work_habits"))

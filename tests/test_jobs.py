@@ -6,7 +6,7 @@ import pytest
 
 from rollcall.plans import jobs
 from rollcall.plans.reference_sql import reference_sql
-from rollcall.sources.sinks import read_published
+from rollcall.sources.sinks import current_path, read_published
 
 from tests.helpers import assert_same, data_dir, duck, rows_of_duck
 
@@ -28,22 +28,27 @@ def test_rerun_replaces_outputs(spark, tmp_path):
     first = jobs.school_results_job(spark, folder, out).count()
     second = jobs.school_results_job(spark, folder, out).count()
     assert first == second
-    counts = dict(spark.read.parquet(os.path.join(out, "row_counts")).collect())
+    counts = dict(read_published(spark, os.path.join(out, "row_counts")).collect())
     assert counts["results_summary"] == second
-    assert spark.read.parquet(os.path.join(out, "results_fact")).count() == counts["results_fact"]
+    assert read_published(spark, os.path.join(out, "results_fact")).count() == counts["results_fact"]
     assert read_published(spark, os.path.join(out, "results_summary")).count() == second
+    # both runs' versions stay on disk; the second is current
+    markers = [n for n in os.listdir(os.path.join(out, "results_summary", "_versions"))
+               if not n.startswith(".")]
+    assert len(markers) == 2
 
 
 def test_roster_import_files(spark, tmp_path):
     folder = data_dir("sf0.001")
     out = str(tmp_path / "roster")
     changes = jobs.roster_updates_job(spark, folder, out)
-    files = (spark.read.option("header", True).csv(os.path.join(out, "import_files"))
+    files_path = current_path(spark, os.path.join(out, "import_files"))
+    files = (spark.read.option("header", True).csv(files_path)
              .groupBy("school_id", "file_kind", "batch").count().collect())
     assert all(r["count"] <= 500 for r in files if r["file_kind"] == "update")
     assert all(r["batch"] == 1 for r in files if r["file_kind"] == "new")
     assert sum(r["count"] for r in files) == changes.count()
-    written = spark.read.option("header", True).csv(os.path.join(out, "import_files"))
+    written = spark.read.option("header", True).csv(files_path)
     assert not [c for c in written.columns if "password" in c.lower()]
 
 
@@ -51,8 +56,8 @@ def test_question_job_writes_curves(spark, tmp_path):
     folder = data_dir("sf0.001")
     out = str(tmp_path / "questions")
     summary = jobs.national_questions_job(spark, folder, out)
-    curves = spark.read.parquet(os.path.join(out, "curves"))
+    curves = read_published(spark, os.path.join(out, "curves"))
     assert "converged" in curves.columns
     assert summary.count() > 0
     for t in ("domains", "questions", "responses", "band_cutoffs"):
-        assert spark.read.parquet(os.path.join(out, t)).count() > 0
+        assert read_published(spark, os.path.join(out, t)).count() > 0

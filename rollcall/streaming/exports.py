@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import dimensions as dims
@@ -29,8 +29,10 @@ from rollcall.sources.tables import SCHEMAS, Tables
 
 #: Files a micro-batch takes at most; bounds the work of one batch.
 FILES_PER_BATCH = 64
-#: Student shards per school of the streamed summary: the unit of recomputation.
-SHARDS = 64
+#: Student shards per school of the streamed summary: the unit of recomputation.  Many
+#: small shards keep a batch's recomputation close to the students it touched, even in a
+#: school that holds a large share of all rows.
+SHARDS = 512
 
 
 def _version(spark: SparkSession, root: str, refresh: bool) -> tuple[str, bool]:
@@ -180,7 +182,7 @@ def read_results_summary(spark: SparkSession, root: str) -> DataFrame:
     rows = (spark.read.schema(schema).parquet(*folders)
             .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"/b-([0-9]+)-", 1)
                         .cast("long")))
-    latest = F.max("batch").over(Window.partitionBy("school_id", "shard"))
-    return (rows.withColumn("_latest", latest).where(F.col("batch") == F.col("_latest"))
+    latest = rows.groupBy("school_id", "shard").agg(F.max("batch").alias("batch"))
+    return (rows.join(latest, ["school_id", "shard", "batch"], "left_semi")
             .select("school_id", "time", "learning_area", "student_code", "academic",
                     "standards", "work_habits"))

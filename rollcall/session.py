@@ -15,16 +15,30 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Shuffle partitions aim at ~128 MB each after coalescing; set
+    # spark.sql.shuffle.partitions high on a cluster (a few per core) and let
+    # adaptive execution merge the small ones.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A partition five times the median and over 256 MB is split (the large school).
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # Scan splits of 128 MB keep a task's input well inside executor memory.
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "rollcall") -> SparkSession:
-    """A session with the recommended settings, for local runs and tests."""
+                  app_name: str = "rollcall", driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings, for local runs and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    the jobs have; it only takes effect when this call starts the JVM.
+    """
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))

@@ -88,7 +88,8 @@ def enrolments_dim(enrolments: DataFrame, classes_typed: DataFrame) -> DataFrame
              .join(subjects, ["school_id", "year", "class_code"], "left"))
     w = (Window.partitionBy("school_id", "student_code", "class_code", "year")
          .orderBy(F.col("finish").desc_nulls_last(), F.col("start").desc_nulls_last(),
-                  F.col("source_file").desc()))
+                  F.col("source_file").desc(), F.col("teacher_code").desc_nulls_last(),
+                  F.col("academic_group").desc_nulls_last()))
     return (keyed.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
             .select("school_id", "student_code", "class_code", "year", "subject_code",
                     "learning_area", "start", "finish", "teacher_code", "academic_group"))

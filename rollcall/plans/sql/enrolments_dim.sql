@@ -1,4 +1,5 @@
--- Deduplicated enrolments: one year per file, subject of the greatest class id, latest finish wins.
+-- Deduplicated enrolments: one year per file, subject of the greatest class id, latest finish wins
+-- (ties go to the latest start, then the greatest file, teacher and academic group).
 WITH cd AS (
   SELECT c.*, y.year FROM classes c
   LEFT JOIN (SELECT school_id, source_file, CAST(round_even(avg(year(start)), 0) AS INTEGER) AS year
@@ -14,7 +15,9 @@ ey AS (SELECT school_id, source_file,
 e AS (
   SELECT e.*, ey.year, s.subject_code, s.learning_area,
          row_number() OVER (PARTITION BY e.school_id, e.student_code, e.class_code, ey.year
-                            ORDER BY e.finish DESC NULLS LAST) AS rn
+                            ORDER BY e.finish DESC NULLS LAST, e.start DESC NULLS LAST,
+                                     e.source_file DESC, e.teacher_code DESC NULLS LAST,
+                                     e.academic_group DESC NULLS LAST) AS rn
   FROM enrolments e
   LEFT JOIN ey ON ey.school_id = e.school_id AND ey.source_file = e.source_file
   LEFT JOIN subj s ON s.school_id = e.school_id AND s.year = ey.year AND s.class_code = e.class_code)

@@ -142,3 +142,14 @@ def scan_pipe_reports(spark: SparkSession, root: str, columns: list[str],
               .select("path", "pos", F.from_csv("line", schema, {"sep": "|"}).alias("r"))
               .select("path", F.col("pos").alias("line"), "r.*"))
     return parsed.fillna("", subset=columns) if fill_blanks else parsed
+
+
+def scan_json_records(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Records of every file under ``root`` that holds a JSON array, read with a declared schema.
+
+    Each file is parsed whole (a JSON array cannot be split), so parallelism
+    comes from the number of files; every element becomes a row.  Adds
+    ``source_file`` and any ``<name>=<value>`` folder columns Spark finds.
+    """
+    return (spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True)
+            .json(root).withColumn("source_file", F.col("_metadata.file_name")))

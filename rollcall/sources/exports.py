@@ -5,27 +5,61 @@ from __future__ import annotations
 import csv
 import re
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_headers(spark: SparkSession, root: str) -> DataFrame:
+HEAD_BYTES = 1 << 16
+
+
+def _open_file_system(path: str):
+    """(file system, path within it) for a Hadoop-style path, local or remote."""
+    from pyarrow import fs as pafs
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        if local.startswith("//"):
+            local = "/" + local[2:].split("/", 1)[1]
+        return pafs.LocalFileSystem(), local
+    if path.startswith("s3a://"):
+        path = "s3://" + path[len("s3a://"):]
+    return pafs.FileSystem.from_uri(quote(path, safe=":/=@"))
+
+
+def _first_line(uri: str) -> str:
+    """The first line of a file, read from its start only."""
+    filesystem, path = _open_file_system(uri)
+    head = b""
+    with filesystem.open_input_stream(path) as stream:
+        while b"\n" not in head:
+            chunk = stream.read(HEAD_BYTES)
+            if not chunk:
+                break
+            head += chunk
+    return head.split(b"\n", 1)[0].decode("utf-8-sig").rstrip("\r")
+
+
+def _header_batches(batches):
+    import pyarrow as pa
+    for batch in batches:
+        uris = batch.column("path").to_pylist()
+        yield pa.RecordBatch.from_pydict(
+            {"file_path": uris, "header": [_first_line(u) for u in uris]},
+            schema=pa.schema([("file_path", pa.string()), ("header", pa.string())]))
+
+
+def file_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """(file_path, header) of every CSV file under ``root``: each file's first line.
 
-    The first line of a file is the first row of the split that starts at
-    byte 0; rows of a split keep their order, so the minimum row id among
-    them marks it.  Runs as one distributed aggregation.  Paths come back
-    decoded, ready to hand to a reader.
+    Files are listed without reading them (only the path column of the
+    binary-file source is selected), and each task reads just the head of its
+    files, so finding the layouts costs a few kilobytes per file, not a pass
+    over the data.  Paths come back ready to hand to a reader.
     """
-    lines = (spark.read.option("recursiveFileLookup", True).text(root)
-             .select("value",
-                     F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-                     .alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("_id")))
-    return (lines.where(F.col("block") == 0).groupBy("file_path")
-            .agg(F.min_by("value", "_id").alias("header")))
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", glob).load(root).select("path"))
+    return files.mapInArrow(_header_batches, "file_path string, header string")
 
 
 def snake_case(heading: str) -> str:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.session import ensure_checkpoint_dir
+
 MAX_STEPS = 35
 TOLERANCE = 1e-8
 
@@ -34,6 +36,7 @@ def _sums(data: DataFrame, coef: DataFrame, keys: list[str], x: str, y: str) ->
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` computing it once: the reliable checkpoint rereads its input, so cache it first."""
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist()
     out = cached.checkpoint()
     cached.unpersist()

@@ -27,7 +27,7 @@ from rollcall.operators import reports as rep
 from rollcall.operators import roster as ro
 from rollcall.operators import scores as sc
 from rollcall.operators import writing as wr
-from rollcall.plans import assessments, roster
+from rollcall.plans import assessments, reports, roster
 from rollcall.session import ensure_checkpoint_dir
 from rollcall.sources.exports import scan_csv_exports, scan_positional_csv
 from rollcall.sources.sinks import (RESULTS_HEADINGS, export_csv, publish_table, read_export_csv,
@@ -289,12 +289,7 @@ def reports_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     declared types.
     """
     out = out_dir or job_dir(spark, "reports_csv")
-    t = Tables(spark, tables_dir)
-    classes_typed = dims.classes_dim(t.classes)
-    fact = rep.results_fact(
-        rep.learning_task_results(t.learning_tasks, dims.enrolments_dim(t.enrolments, classes_typed),
-                                  classes_typed),
-        rep.semester_report_results(t.semester_reports, classes_typed))
+    fact = reports.results_fact(spark, tables_dir)
     path = os.path.join(out, "results_fact_csv")
     export_csv(fact, path, RESULTS_HEADINGS)
     back = read_export_csv(spark, path, RESULTS_EXPORT_SCHEMA)
@@ -309,13 +304,7 @@ def publish_results_summary(spark: SparkSession, tables_dir: str,
     ``row_counts``; returns the published table.
     """
     out = out_dir or job_dir(spark, "published_summary")
-    t = Tables(spark, tables_dir)
-    classes_typed = dims.classes_dim(t.classes)
-    fact = rep.results_fact(
-        rep.learning_task_results(t.learning_tasks, dims.enrolments_dim(t.enrolments, classes_typed),
-                                  classes_typed),
-        rep.semester_report_results(t.semester_reports, classes_typed))
-    summary = rep.results_summary(fact)
+    summary = reports.results_summary(spark, tables_dir)
     path = os.path.join(out, "results_summary")
     rows = publish_table(summary, path, ["student_code", "time", "learning_area"],
                          casts=SUMMARY_TYPES)

@@ -46,3 +46,27 @@ def test_domain_curves_agree(spark):
         if a["converged"]:
             for c in ("intercept", "slope", "var_intercept", "cov", "var_slope"):
                 assert math.isclose(a[c], p[c], rel_tol=1e-7, abs_tol=1e-10), (k, c)
+
+
+def test_domain_curves_match_mllib(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GeneralizedLinearRegression
+    from pyspark.sql import functions as F
+
+    payloads = Tables(spark, data_dir("sf0.01")).national_payloads
+    scored = nat.scored_responses(nat.attempt_responses(payloads), nat.question_catalog(payloads))
+    fits = (nat.fit_domain_curves(scored).where("converged").orderBy(F.col("n").desc()).limit(3)
+            .collect())
+    assert fits
+    for f in fits:
+        group = (scored.where((F.col("payload_id") == f["payload_id"])
+                              & (F.col("domain_name") == f["domain_name"]))
+                 .select(F.col("delta").alias("x"), F.col("y").cast("double").alias("label")))
+        data = VectorAssembler(inputCols=["x"], outputCol="features").transform(group)
+        model = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=100,
+                                            tol=1e-12).fit(data)
+        assert math.isclose(model.intercept, f["intercept"], rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(model.coefficients[0], f["slope"], rel_tol=1e-6, abs_tol=1e-9)
+        se_slope, se_intercept = model.summary.coefficientStandardErrors
+        assert math.isclose(se_slope ** 2, f["var_slope"], rel_tol=1e-5)
+        assert math.isclose(se_intercept ** 2, f["var_intercept"], rel_tol=1e-5)

@@ -94,3 +94,21 @@ def test_roster_actions_and_batches(spark):
                                        F.lit("update").alias("action"))
     sizes = sorted(r["count"] for r in ro.import_batches(updates).groupBy("batch").count().collect())
     assert sizes == [1, 500, 500]
+
+
+def test_enrolment_length_and_result_age_thresholds(spark):
+    enrol = spark.createDataFrame(
+        [(1, "S1", "7MATA", "T1", "2024 Academic", "2024-02-01 00:00:00", "2024-03-02 00:00:00"),
+         (1, "S2", "7MATA", "T1", "2024 Academic", "2024-02-01 00:00:00", "2024-03-02 00:00:01")],
+        "school_id bigint, student_code string, class_code string, teacher_code string, "
+        "academic_group string, start string, finish string")
+    enrol = enrol.withColumns({c: F.col(c).cast("timestamp_ntz") for c in ("start", "finish")})
+    tags = ro.enrolment_tags(enrol, ["2024 Academic"]).collect()
+    assert [(r["username"], r["tag"]) for r in tags] == [("S2", "7MATA T1 2024")]
+    roster = spark.createDataFrame([(1, "S1")], "school_id bigint, username string")
+    latest = spark.createDataFrame(
+        [(1, "S1", "Maths", "2024-10-02 00:00:00"), (1, "S1", "Reading", "2024-10-02 00:00:01")],
+        "school_id bigint, username string, test string, time string") \
+        .withColumn("time", F.col("time").cast("timestamp_ntz"))
+    got = [r["tag"] for r in ro.retest_tags(roster, latest, "2024-12-31").collect()]
+    assert got == ["Maths adaptive"]

@@ -19,15 +19,20 @@ def reporting_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.reporting_periods(Tables(spark, tables_dir).semester_reports)
 
 
+REPORT_ROW_COLUMNS = ["school_id", "student_code", "class_code", "assessment_type",
+                      "assessment_area", "result", "source_file", "type"]
+
+
 def route_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Semester-report rows tagged with each report rule they satisfy."""
-    return rep.route_by_rules(Tables(spark, tables_dir).semester_reports).drop(rep.RULE_INDEX)
+    return (rep.route_by_rules(Tables(spark, tables_dir).semester_reports)
+            .select(*REPORT_ROW_COLUMNS))
 
 
 def standardise_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed semester-report rows with whole-value grade substitutions applied."""
     routed = rep.route_by_rules(Tables(spark, tables_dir).semester_reports)
-    return rep.standardise_values(routed).drop(rep.RULE_INDEX)
+    return rep.standardise_values(routed).select(*REPORT_ROW_COLUMNS)
 
 
 def score_grades(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.ranking import spread
 from rollcall.operators.logistic import fit_logistic_per_group
 
 # Outcome domains: (column, display name).
@@ -115,8 +116,13 @@ def question_catalog(payloads: DataFrame, image_prefix: str = IMAGE_PREFIX) -> D
 
 
 def attempt_responses(payloads: DataFrame) -> DataFrame:
-    """One row per answer of every attempt, with attempt and student fields."""
-    a = payloads.select("payload_id", "school_id", F.explode("attempts").alias("a"))
+    """One row per answer of every attempt, with attempt and student fields.
+
+    A payload holds every attempt of a school, year and level, so its rows
+    are spread over the cores before they are multiplied into answers.
+    """
+    a = spread(payloads.select("payload_id", "school_id", "attempts")).select(
+        "payload_id", "school_id", F.explode("attempts").alias("a"))
     ans = a.select("payload_id", "school_id", "a.event_identifier", "a.discipline_id",
                    "a.scaled_score", F.col("a.domain.domain_name").alias("domain_name"),
                    F.col("a.student").alias("st"), F.explode("a.answers").alias("r"))

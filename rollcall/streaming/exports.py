@@ -88,37 +88,75 @@ def _summary(reports: DataFrame, tasks: DataFrame, classes_typed: DataFrame,
 
 
 COMMITS = "_commits"
+BASES = "_bases"
+#: Committed batches after which a run compacts the summary into one batch.
+COMPACT_AFTER = 64
 
 
-def _write_shards(spark: SparkSession, summary: DataFrame, summary_root: str, index: int) -> None:
-    """Write recomputed shards as a new batch folder, then create its commit marker."""
+def _write_shards(spark: SparkSession, summary: DataFrame, summary_root: str) -> int:
+    """Write recomputed shards as the next batch folder, then create its commit marker.
+
+    Batches are numbered in commit order (one more than any committed
+    before), so the latest batch of a shard is always its newest state; a
+    batch replayed after a restart simply commits again, later.
+    """
+    names = _marker_names(spark, os.path.join(summary_root, COMMITS))
+    index = int(names[-1].split("-", 1)[0]) + 1 if names else 0
     attempt = uuid.uuid4().hex[:12]
     folder = os.path.join(summary_root, f"b-{index:012d}-{attempt}")
     summary.repartition("school_id", "shard").write.mode("errorifexists").parquet(folder)
-    marker = os.path.join(summary_root, COMMITS, f"{index:012d}-{attempt}")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(marker)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()
+    _create_marker(spark, os.path.join(summary_root, COMMITS, f"{index:012d}-{attempt}"))
+    return index
 
 
-def _committed_batches(spark: SparkSession, summary_root: str) -> list[str]:
-    """Folder of each committed batch; a batch run twice (after a restart) keeps its last attempt."""
+def _marker_names(spark: SparkSession, folder_path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(summary_root, COMMITS))
+    folder = jvm.org.apache.hadoop.fs.Path(folder_path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(folder):
         return []
+    return sorted(n for n in (st.getPath().getName() for st in fs.listStatus(folder))
+                  if not n.startswith((".", "_")))
+
+
+def _committed_batches(spark: SparkSession, summary_root: str) -> list[tuple[int, str]]:
+    """(index, folder) of each committed batch from the latest compaction on.
+
+    Batches before the latest base (see :func:`compact_results_summary`) are
+    left out; folders without a commit marker were never committed and are
+    never read.
+    """
+    bases = _marker_names(spark, os.path.join(summary_root, BASES))
+    base = int(bases[-1]) if bases else 0
     latest: dict[str, str] = {}
-    for name in sorted(st.getPath().getName() for st in fs.listStatus(folder)):
-        if name.startswith((".", "_")):
-            continue
+    for name in _marker_names(spark, os.path.join(summary_root, COMMITS)):
         index, attempt = name.split("-", 1)
         latest[index] = attempt
-    return [os.path.join(summary_root, f"b-{i}-{a}") for i, a in sorted(latest.items())]
+    return [(int(i), os.path.join(summary_root, f"b-{i}-{a}")) for i, a in sorted(latest.items())
+            if int(i) >= base]
+
+
+def _create_marker(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False).close()
+
+
+def compact_results_summary(spark: SparkSession, root: str) -> None:
+    """Write the current summary (each shard's latest rows) as one batch and make it the base.
+
+    Readers then read that batch and the ones after it only, so the cost of
+    a read stays proportional to the table, not to the number of batches
+    since the version began.  Earlier batches stay on disk.
+    """
+    summary_root = os.path.join(root, read_pointer(spark, root), "summary")
+    batches = _committed_batches(spark, summary_root)
+    index = _write_shards(spark, _latest_rows(spark, [f for _, f in batches]), summary_root)
+    _create_marker(spark, os.path.join(summary_root, BASES, f"{index:012d}"))
 
 
 def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: str, root: str,
-                               refresh: bool = False) -> DataFrame:
+                               refresh: bool = False, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Keep the results summary current as report files arrive; return the summary.
 
     Classes, enrolments and learning tasks are static and read from
@@ -129,7 +167,9 @@ def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: st
     and tasks of those shards, and writes them as a new committed batch.
     Readers keep, per shard, the rows of its latest batch, so per-batch work
     follows what changed, not the whole table.  A new version starts from
-    the summary of the learning tasks alone.  Nothing is overwritten.
+    the summary of the learning tasks alone.  Once more than
+    ``compact_after`` batches are committed, the run compacts them.
+    Nothing is overwritten.
     """
     version, new = _version(spark, root, refresh)
     path = os.path.join(root, version)
@@ -145,7 +185,7 @@ def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: st
     if new:
         empty_reports = spark.createDataFrame([], SCHEMAS["semester_reports"])
         _write_shards(spark, _summary(empty_reports, tasks.drop("shard"), classes_typed, enrol),
-                      summary_root, 0)
+                      summary_root)
 
     landed = (_export_stream(spark, landing, "semester_reports").writeStream
               .format("parquet").outputMode("append")
@@ -159,8 +199,7 @@ def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: st
                .withColumn("shard", _shard()))
         reports = raw.join(touched, ["school_id", "shard"], "left_semi").drop("shard")
         shard_tasks = tasks.join(touched, ["school_id", "shard"], "left_semi").drop("shard")
-        _write_shards(spark, _summary(reports, shard_tasks, classes_typed, enrol), summary_root,
-                      batch_id + 1)
+        _write_shards(spark, _summary(reports, shard_tasks, classes_typed, enrol), summary_root)
 
     query = (spark.readStream.schema(SCHEMAS["semester_reports"])
              .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(raw_data)
@@ -170,19 +209,28 @@ def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: st
     query.awaitTermination()
     if new:
         write_pointer(spark, root, version)
+    if len(_committed_batches(spark, summary_root)) > compact_after:
+        compact_results_summary(spark, root)
     return read_results_summary(spark, root)
 
 
-def read_results_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The current streamed results summary: per (school, shard), the rows of its latest batch."""
-    version = read_pointer(spark, root)
-    folders = _committed_batches(spark, os.path.join(root, version, "summary"))
-    schema = ("school_id bigint, time date, learning_area string, student_code string, "
-              "academic double, standards double, work_habits double, shard int")
-    rows = (spark.read.schema(schema).parquet(*folders)
+SUMMARY_SCHEMA = ("school_id bigint, time date, learning_area string, student_code string, "
+                  "academic double, standards double, work_habits double, shard int")
+
+
+def _latest_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Per (school, shard), the rows of its latest batch among ``folders``, with ``shard``."""
+    rows = (spark.read.schema(SUMMARY_SCHEMA).parquet(*folders)
             .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"/b-([0-9]+)-", 1)
                         .cast("long")))
     latest = rows.groupBy("school_id", "shard").agg(F.max("batch").alias("batch"))
-    return (rows.join(latest, ["school_id", "shard", "batch"], "left_semi")
-            .select("school_id", "time", "learning_area", "student_code", "academic",
-                    "standards", "work_habits"))
+    return rows.join(latest, ["school_id", "shard", "batch"], "left_semi").drop("batch")
+
+
+def read_results_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The current streamed results summary: per (school, shard), the rows of its latest batch."""
+    version = read_pointer(spark, root)
+    folders = [f for _, f in _committed_batches(spark, os.path.join(root, version, "summary"))]
+    return _latest_rows(spark, folders).select(
+        "school_id", "time", "learning_area", "student_code", "academic", "standards",
+        "work_habits")

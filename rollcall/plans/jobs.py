@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.operators import attendance as att
 from rollcall.operators import catalog as cat

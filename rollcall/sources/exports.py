@@ -186,4 +186,6 @@ def scan_json_records(spark: SparkSession, root: str, schema: str) -> DataFrame:
     ``source_file`` and any ``<name>=<value>`` folder columns Spark finds.
     """
     return (spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", True)
-            .json(root).withColumn("source_file", F.col("_metadata.file_name")))
+            .json(root)
+            .withColumn("source_file",
+                        F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))))

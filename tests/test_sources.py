@@ -64,10 +64,10 @@ def test_pages_are_whole_files(spark, tmp_path):
 
 def test_json_arrays_become_rows(spark, tmp_path):
     _write(str(tmp_path / "json" / "a.json"), '[{"id": 1, "tags": ["x"]},\n {"id": 2, "tags": []}]')
-    _write(str(tmp_path / "json" / "b.json"), '[{"id": 3}]')
+    _write(str(tmp_path / "json" / "b 2024+1.json"), '[{"id": 3}]')
     df = scan_json_records(spark, str(tmp_path / "json"), "id bigint, tags array<string>")
     assert sorted((r["id"], r["tags"], r["source_file"]) for r in df.collect()) == [
-        (1, ["x"], "a.json"), (2, [], "a.json"), (3, None, "b.json")]
+        (1, ["x"], "a.json"), (2, [], "a.json"), (3, None, "b 2024+1.json")]
 
 
 def _xlsx(cells_xml: str, shared: list[str]) -> bytes:

@@ -155,6 +155,31 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
                     .alias("path"), F.col("value").alias("body")))
 
 
+# The certificate portal's pipe-delimited reports: columns in file order (its headings in
+# snake case), whether a footer line follows the rows, and whether blanks become empty text.
+PIPE_LAYOUTS = {
+    "external_results": (
+        ("unit_code", "unit_name", "class_code", "semester", "teacher_code", "teacher_name",
+         "year_level", "form_group", "student_number", "student_name", "gender", "unit_3_result",
+         "unit_4_result", "ga_1_result", "ga_2_result", "ga_3_result", "study_score", "blank"),
+        False, False),
+    "school_program": (
+        ("unit_code", "unit_name", "teacher_code", "teacher_name", "semester", "class_code",
+         "class_size", "time_block"),
+        True, True),
+    "personal_details": (
+        ("year_level", "form_group", "student_number", "family_name", "first_name", "second_name",
+         "external_id", "gender", "phone_number", "date_of_birth", "course"),
+        True, True),
+}
+
+
+def scan_pipe_report(spark: SparkSession, root: str, layout: str) -> DataFrame:
+    """One of the portal's pipe-delimited reports (see ``PIPE_LAYOUTS``) under ``root``."""
+    columns, footer, fill = PIPE_LAYOUTS[layout]
+    return scan_pipe_reports(spark, root, list(columns), drop_footer=footer, fill_blanks=fill)
+
+
 def scan_pipe_reports(spark: SparkSession, root: str, columns: list[str],
                       drop_footer: bool = False, fill_blanks: bool = False) -> DataFrame:
     """Pipe-delimited reports: the header line dropped, optionally the footer line too.

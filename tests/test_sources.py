@@ -108,3 +108,13 @@ def test_archive_members(spark, tmp_path):
                    str(r["archive_date"]), r["archive_year"]) for r in rows) == [
         ("Student.csv", 1, "S1", "Lee, Ann", "2024-02-01", 2024),
         ("Student.csv", 2, "S2", "Bo", "2024-02-01", 2024)]
+
+
+def test_named_pipe_layouts(spark, tmp_path):
+    from rollcall.sources.exports import PIPE_LAYOUTS, scan_pipe_report
+    row = "EN034|ENGLISH 4|12ENGA|2|ABC|A Teacher|12|12A|S1|Lee Ann|F|S|S|A+|B|A|38|"
+    _write(str(tmp_path / "ext" / "external.txt"), "heading line\n" + row + "\n" + row.replace("S1", "S2") + "\n")
+    got = scan_pipe_report(spark, str(tmp_path / "ext"), "external_results").collect()
+    assert len(PIPE_LAYOUTS["external_results"][0]) == 18
+    assert sorted((r["student_number"], r["study_score"], r["blank"]) for r in got) == [
+        ("S1", "38", None), ("S2", "38", None)]

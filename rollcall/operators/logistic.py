@@ -5,6 +5,11 @@ Every group is fitted at once.  A Newton step needs five sums per group
 ``groupBy().agg()`` computes with map-side partial aggregation; the 2x2
 system is solved per group as column arithmetic.  The coefficient table has
 one row per group and is checkpointed each step so its lineage stays flat.
+This suits groups of any size.
+
+When each group is known to be bounded (all its rows come from one
+document), :func:`fit_logistic_per_group` gives the same fit with a single
+shuffle: each group's Newton steps run inside one task with NumPy.
 """
 
 from __future__ import annotations

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.lookups import map_lookup
 from rollcall.functions.numeric import mean_half_even
+from rollcall.functions.ranking import spread
 from rollcall.functions.text import base_name, year_in_name
 from rollcall.operators.rules import (LEARNING_TASK_RULES, PROGRESS_RULES, REPLACEMENTS,
                                       REPORT_RULES, REPORTABLE_CYCLES, SUMMARY_TYPES, Rule)
@@ -201,10 +202,12 @@ def semester_report_results(reports: DataFrame, classes_typed: DataFrame,
     """Semester-report grades in the results layout.
 
     The reporting date comes from the file name as an expression (no join);
-    files without a year are left out.  Routed rows are standardised and
+    files without a year are left out.  Rows are spread over the cores first
+    when the scan yields fewer partitions than cores (a few large files).  Routed rows are standardised and
     scored, then joined to the class of that code and calendar year.
     """
-    scored = score_grades(standardise_values(route_by_rules(reports, rules), replacements), rules)
+    scored = score_grades(standardise_values(route_by_rules(spread(reports), rules), replacements),
+                          rules)
     dated = (scored.withColumn("time", reporting_period("source_file"))
              .where(F.col("time").isNotNull())
              .withColumn("year", F.year("time")))

@@ -64,3 +64,18 @@ def test_title_case_matches_python(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = [r[0] for r in df.select(title_case(F.col("w"))).collect()]
     assert got == [w.title() for w in words]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([0.2, 0.25, 0.4, 0.5, 0.6, 0.7, 0.75, 0.85, 1.0, 7.5, 3.5]),
+                         min_size=1, max_size=9), min_size=1, max_size=6))
+def test_mean_is_rounded_half_even_exactly(spark, groups):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from rollcall.functions.numeric import mean_half_even
+    rows = [(g, v) for g, values in enumerate(groups) for v in values]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(3)
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(mean_half_even(F.col("v")).alias("m")).collect()}
+    for g, values in enumerate(groups):
+        exact = sum(Decimal(str(v)) for v in values) / len(values)
+        assert got[g] == float(exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))

@@ -112,3 +112,19 @@ def test_enrolment_length_and_result_age_thresholds(spark):
         .withColumn("time", F.col("time").cast("timestamp_ntz"))
     got = [r["tag"] for r in ro.retest_tags(roster, latest, "2024-12-31").collect()]
     assert got == ["Maths adaptive"]
+
+
+def test_class_file_year_is_half_even_mean_of_starts(spark):
+    from rollcall.operators import dimensions as dims
+    rows = [(1, 1, "7A", "f1.csv", "2022-02-01"), (2, 1, "7B", "f1.csv", "2023-02-01"),
+            (3, 1, "7A", "f2.csv", "2023-02-01"), (4, 1, "7B", "f2.csv", "2024-02-01")]
+    classes = spark.createDataFrame(rows, "class_id bigint, school_id bigint, class_code string, "
+                                          "source_file string, start string")
+    classes = classes.select(
+        "class_id", "school_id", "class_code", "source_file",
+        F.col("start").cast("timestamp_ntz").alias("start"),
+        F.col("start").cast("timestamp_ntz").alias("finish"),
+        *[F.lit(None).cast("string").alias(c) for c in
+          ("name", "faculty_name", "subject_code", "subject_name", "year_level_short", "manager_code")])
+    got = {r["source_file"]: r["year"] for r in dims.classes_dim(classes).collect()}
+    assert got == {"f1.csv": 2022, "f2.csv": 2024}

@@ -128,3 +128,13 @@ def test_class_file_year_is_half_even_mean_of_starts(spark):
           ("name", "faculty_name", "subject_code", "subject_name", "year_level_short", "manager_code")])
     got = {r["source_file"]: r["year"] for r in dims.classes_dim(classes).collect()}
     assert got == {"f1.csv": 2022, "f2.csv": 2024}
+
+
+def test_rows_route_once_per_matching_rule(spark):
+    from rollcall.operators.rules import Rule
+    rules = (Rule("A", (("kind", "x"),), {"Good": 1.0}), Rule("B", (("area", "m"),), {"Good": 0.5}))
+    rows = spark.createDataFrame([("r1", "x", "m", "Good"), ("r2", "y", "n", "Good")],
+                                 "id string, kind string, area string, result string")
+    routed = rep.score_grades(rep.route_by_rules(rows, rules), rules)
+    got = sorted((r["id"], r["type"], r["score"]) for r in routed.collect())
+    assert got == [("r1", "A", 1.0), ("r1", "B", 0.5)]

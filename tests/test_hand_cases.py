@@ -138,3 +138,15 @@ def test_rows_route_once_per_matching_rule(spark):
     routed = rep.score_grades(rep.route_by_rules(rows, rules), rules)
     got = sorted((r["id"], r["type"], r["score"]) for r in routed.collect())
     assert got == [("r1", "A", 1.0), ("r1", "B", 0.5)]
+
+
+def test_known_unscored_and_unknown_grades(spark):
+    rows = spark.createDataFrame(
+        [(1, "S1", "7A", "Assessment Tasks", "Essay", g, "2023 Semester 1.csv")
+         for g in ("Good", "Not Shown", "Superb")],
+        "school_id bigint, student_code string, class_code string, assessment_type string, "
+        "assessment_area string, result string, source_file string")
+    routed = rep.standardise_values(rep.route_by_rules(rows))
+    scores = {r["result"]: r["score"] for r in rep.score_grades(routed).collect()}
+    assert scores == {"Good": 0.6, "Not Shown": None, "Superb": None}
+    assert [r["result"] for r in rep.unmapped_grades(routed).collect()] == ["Superb"]

@@ -150,3 +150,18 @@ def test_known_unscored_and_unknown_grades(spark):
     scores = {r["result"]: r["score"] for r in rep.score_grades(routed).collect()}
     assert scores == {"Good": 0.6, "Not Shown": None, "Superb": None}
     assert [r["result"] for r in rep.unmapped_grades(routed).collect()] == ["Superb"]
+
+
+def test_item_analysis_needs_more_than_three_sittings(spark):
+    from rollcall.operators import item_analysis as ia
+    sittings = spark.createDataFrame(
+        [(i, form, 120.0 + i, [(1, "correct", "A")]) for form, n in ((10, 3), (20, 4))
+         for i in range(n)],
+        "sitting_id bigint, form_id bigint, scale_score double, "
+        "responses array<struct<question: int, outcome: string, answer: string>>"
+    ).withColumn("sitting_id", F.col("sitting_id") + F.col("form_id") * 100) \
+     .withColumn("completed", F.lit("2023-05-01 01:00:00").cast("timestamp_ntz"))
+    items = spark.createDataFrame([(10, 1, 125.0), (20, 1, 125.0)],
+                                  "form_id bigint, position int, difficulty double")
+    forms = {r["form_id"] for r in ia.item_analysis(sittings, items, "2023-01-01", "2023-12-31").collect()}
+    assert forms == {20}

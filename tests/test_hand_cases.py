@@ -165,3 +165,17 @@ def test_item_analysis_needs_more_than_three_sittings(spark):
                                   "form_id bigint, position int, difficulty double")
     forms = {r["form_id"] for r in ia.item_analysis(sittings, items, "2023-01-01", "2023-12-31").collect()}
     assert forms == {20}
+
+
+def test_ability_bins_centred_on_the_question(spark):
+    from rollcall.operators import item_analysis as ia
+    scales = [120.0] * 49 + [140.0] * 49 + [100.0, 160.0]
+    sittings = spark.createDataFrame(
+        [(i, 10, s, [(1, "correct", "A")]) for i, s in enumerate(scales)],
+        "sitting_id bigint, form_id bigint, scale_score double, "
+        "responses array<struct<question: int, outcome: string, answer: string>>"
+    ).withColumn("completed", F.lit("2023-05-01 01:00:00").cast("timestamp_ntz"))
+    items = spark.createDataFrame([(10, 1, 130.0)], "form_id bigint, position int, difficulty double")
+    got = {(r["scale_score"], r["bin"], r["label"])
+           for r in ia.ability_bins(sittings, items, "2023-01-01", "2023-12-31").collect()}
+    assert got == {(120.0, 0, "Below"), (100.0, 0, "Below"), (140.0, 2, "Above"), (160.0, 2, "Above")}

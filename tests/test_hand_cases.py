@@ -179,3 +179,18 @@ def test_ability_bins_centred_on_the_question(spark):
     got = {(r["scale_score"], r["bin"], r["label"])
            for r in ia.ability_bins(sittings, items, "2023-01-01", "2023-12-31").collect()}
     assert got == {(120.0, 0, "Below"), (100.0, 0, "Below"), (140.0, 2, "Above"), (160.0, 2, "Above")}
+
+
+def test_ability_bins_shifted_below_the_question(spark):
+    from rollcall.operators import item_analysis as ia
+    scales = [111.0] * 49 + [131.0] * 49 + [120.0, 122.0]
+    sittings = spark.createDataFrame(
+        [(i, 10, s, [(1, "incorrect", "B")]) for i, s in enumerate(scales)],
+        "sitting_id bigint, form_id bigint, scale_score double, "
+        "responses array<struct<question: int, outcome: string, answer: string>>"
+    ).withColumn("completed", F.lit("2023-05-01 01:00:00").cast("timestamp_ntz"))
+    items = spark.createDataFrame([(10, 1, 130.0)], "form_id bigint, position int, difficulty double")
+    got = {(r["scale_score"], r["bin"], r["label"])
+           for r in ia.ability_bins(sittings, items, "2023-01-01", "2023-12-31").collect()}
+    assert got == {(111.0, 0, "Below"), (120.0, 1, "Slightly below"), (122.0, 1, "Slightly below"),
+                   (131.0, 2, "Slightly above")}

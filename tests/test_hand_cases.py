@@ -194,3 +194,17 @@ def test_ability_bins_shifted_below_the_question(spark):
            for r in ia.ability_bins(sittings, items, "2023-01-01", "2023-12-31").collect()}
     assert got == {(111.0, 0, "Below"), (120.0, 1, "Slightly below"), (122.0, 1, "Slightly below"),
                    (131.0, 2, "Slightly above")}
+
+
+def test_relative_difficulty_labels(spark):
+    expected = spark.createDataFrame(
+        [(1, "Q1", "E", -50.0, 1, 0.5, 0.5), (1, "Q2", "E", 50.0, 0, 0.5, -0.5),
+         (1, "Q3", "E", -50.5, 0, 0.5, -0.5)],
+        "payload_id bigint, question_id string, event_identifier string, delta double, y int, "
+        "expected double, error double")
+    questions = spark.createDataFrame(
+        [(1, q, "E", "Numeracy", None, None, 500.0) for q in ("Q1", "Q2", "Q3")],
+        "payload_id bigint, question_id string, event_identifier string, domain string, "
+        "subdomain string, descriptor string, difficulty double")
+    got = {r["question_id"]: r["relative"] for r in nat.question_summary(expected, questions).collect()}
+    assert got == {"Q1": "At-level", "Q2": "Easier", "Q3": "Harder"}

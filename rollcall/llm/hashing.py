@@ -26,23 +26,33 @@ def _powers(base: int, n: int) -> np.ndarray:
 _POWERS = {"up": _powers(_BASE, 1 << 16), "down": _powers(pow(_BASE, -1, 2**64), 1 << 16)}
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: bytes, breaks: np.ndarray = SPACE) -> np.ndarray:
-    """The hash of each word in order; ``breaks`` marks the byte values between words."""
-    data = np.frombuffer(text, np.uint8)
+def polynomial(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums of byte values times powers, and the powers up and down.
+
+    The difference of two sums times the downward power of the first place
+    depends only on the bytes between them.
+    """
     if len(data) >= len(_POWERS["up"]):
         size = 1 << (len(data) + 1).bit_length()
         _POWERS.update(up=_powers(_BASE, size), down=_powers(pow(_BASE, -1, 2**64), size))
     running = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _POWERS["up"][:len(data)], out=running[1:])
+    return running, _POWERS["up"], _POWERS["down"]
+
+
+def word_hashes(text: bytes, breaks: np.ndarray = SPACE) -> np.ndarray:
+    """The hash of each word in order; ``breaks`` marks the byte values between words."""
+    data = np.frombuffer(text, np.uint8)
+    running, _, down = polynomial(data)
     edges = np.flatnonzero(np.diff(np.concatenate([[True], breaks[data], [True]]).view(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    return _mixed((running[ends] - running[starts]) * _POWERS["down"][starts] + (ends - starts).astype(np.uint64))
+    return mixed((running[ends] - running[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -53,7 +63,7 @@ def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
     total = words[:count] * _PLACES[0]
     for k in range(1, n):
         total = total + words[k:k + count] * _PLACES[k]
-    return _mixed(total)
+    return mixed(total)
 
 
 def shingle_set(text: bytes, n: int = 5) -> np.ndarray:

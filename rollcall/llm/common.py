@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.session import ensure_checkpoint_dir
@@ -35,6 +36,15 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
+def with_text_key(docs: DataFrame, key: Callable[[Column], Column], text_col: str = "text") -> DataFrame:
+    """All columns of ``docs`` and ``text_key_``, ``key`` computed on the text with NULL as empty.
+
+    Decisions about texts are joined back to whole documents by this column.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return docs.withColumn("text_key_", key(text))
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node, component`` for every node of an undirected edge table.
 

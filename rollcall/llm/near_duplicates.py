@@ -29,11 +29,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from rollcall.llm.common import connected_components, id_and_text, table, written
+from rollcall.llm.common import connected_components, id_and_text, table, with_text_key, written
 from rollcall.llm.hashing import shingle_set
 from rollcall.llm.prefix_tree import similar_links
 
@@ -199,9 +198,8 @@ def _links(sets: DataFrame, tree_shingles: int) -> DataFrame:
     return links.unionByName(written(across, "set-links"))
 
 
-def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 text_per_bucket: int = TEXT_PER_BUCKET, tree_shingles: int = TREE_SHINGLES) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row."""
+def _grouped(docs: DataFrame, id_col: str, text_col: str, text_per_bucket: int, tree_shingles: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component`` for every row; no component without shingles."""
     texts = id_and_text(docs, id_col, text_col).withColumn("text_key", F.xxhash64("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(32, max(0, (n_bytes // text_per_bucket).bit_length()))
@@ -233,13 +231,35 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         sets_of, "set_key long, n_shingles long, shingles array<long>").dropDuplicates(["set_key"]), "sets")
 
     linked = connected_components(_links(sets, tree_shingles))
-    named = rows.join(linked.select(F.col("node").alias("set_key"), "component"), "set_key", "left").withColumn(
-        "component", F.coalesce("component", "set_key"))
-    least = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key")
+    return rows.join(linked.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+
+
+def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 text_per_bucket: int = TEXT_PER_BUCKET, tree_shingles: int = TREE_SHINGLES) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row."""
+    rows = _grouped(docs, id_col, text_col, text_per_bucket, tree_shingles)
+    least = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(least, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             text_per_bucket: int = TEXT_PER_BUCKET, tree_shingles: int = TREE_SHINGLES) -> DataFrame:
+    """One row of ``docs``, all columns as they are, of each group: that of the smallest id.
+
+    Documents without words are in no group and stay; rows that repeat both
+    id and text count as one document.
+    """
+    rows = _grouped(docs, id_col, text_col, text_per_bucket, tree_shingles)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("kept")
+    kept = rows.where("component IS NOT NULL").groupBy("component").agg(first).select("kept.doc_id", "kept.text_key")
+    kept = kept.unionByName(rows.where("component IS NULL").select("doc_id", "text_key"))
+    keys = kept.select(F.xxhash64("doc_id", "text_key").alias("text_key_")).distinct()
+    keyed = with_text_key(docs, lambda text: F.xxhash64(F.col(id_col).cast("long"), F.xxhash64(text)), text_col)
+    return keyed.join(keys, "text_key_", "left_semi").dropDuplicates(["text_key_"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return join_similar(table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    return join_similar(table(spark, tables_dir, "documents"))

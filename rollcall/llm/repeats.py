@@ -28,10 +28,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import id_and_text, table, written
+from rollcall.llm.common import id_and_text, table, with_text_key, written
 from rollcall.llm.suffixes import anchors, repeated_starts
 
 DEPTH = 200
@@ -235,24 +235,23 @@ def _cut(depth: int):
                     end = max(end, stop)
                 kept.append(data[end:])
                 rest = b"".join(kept)
-                rows.append((text_key, removed, n_spans, hashlib.sha256(rest).hexdigest(), rest))
+                rows.append((text_key, removed, n_spans, hashlib.sha256(rest).hexdigest(), rest.decode(errors="ignore")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.string(), pa.binary()])],
+                [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.string()] * 2)],
                 ["text_key", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return task
 
 
-def remove_repeats(docs: DataFrame, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text",
-                   text_per_bucket: int = TEXT_PER_BUCKET, contexts_per_bucket: int = CONTEXTS_PER_BUCKET,
-                   contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row.
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(F.sha2(text, 256))
 
-    ``kept`` holds the bytes left of a text that loses some but not all, and
-    is NULL for texts that stay whole or go entirely.
-    """
+
+def _judged_texts(docs: DataFrame, depth: int, id_col: str, text_col: str, text_per_bucket: int,
+                  contexts_per_bucket: int, contexts_per_anchor: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows' sizes and digests, the number of copies of each text, and what is left of texts that are cut."""
     texts = id_and_text(docs, id_col, text_col).withColumn("sha256", F.sha2("text", 256)).withColumn(
-        "text_key", F.conv(F.substring("sha256", 1, 15), 16, 10).cast("long") + 1)
+        "text_key", F.xxhash64("sha256"))
     rows = written(texts.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes"), "sha256"),
                    "text-digests")
     copies = rows.groupBy("text_key").agg(F.count("*").alias("copies"), F.min(F.struct(
@@ -295,17 +294,44 @@ def remove_repeats(docs: DataFrame, depth: int = DEPTH, id_col: str = "doc_id",
         "starts", lambda s: F.struct((s["from"] + F.col("first")).alias("from"), (s["to"] + F.col("first")).alias("to"))
     ))).alias("ranges"))
     cut = searched.where("copies = 1").select("text_key", "text").join(ranges, "text_key").mapInArrow(
-        _cut(depth), "text_key long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        _cut(depth), "text_key long, n_removed long, n_spans long, kept_sha256 string, kept string")
+
+    return rows, copies.select("text_key", "copies"), cut
+
 
+def remove_repeats(docs: DataFrame, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text",
+                   text_per_bucket: int = TEXT_PER_BUCKET, contexts_per_bucket: int = CONTEXTS_PER_BUCKET,
+                   contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row."""
+    rows, copies, cut = _judged_texts(docs, depth, id_col, text_col, text_per_bucket, contexts_per_bucket,
+                                      contexts_per_anchor)
     gone = (F.col("copies") > 1) & (F.col("n_bytes") >= depth)
-    return rows.join(copies.select("text_key", "copies"), "text_key").join(cut, "text_key", "left").select(
+    return rows.join(copies, "text_key").join(cut.drop("kept"), "text_key", "left").select(
         "doc_id", "n_bytes",
         F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(gone, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
-        F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"),
-        F.when(~gone, F.col("kept")).alias("kept"))
+        F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "sha256")).alias("kept_sha256"))
+
+
+def without_repeats(docs: DataFrame, depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text",
+                    text_per_bucket: int = TEXT_PER_BUCKET, contexts_per_bucket: int = CONTEXTS_PER_BUCKET,
+                    contexts_per_anchor: int = CONTEXTS_PER_ANCHOR) -> DataFrame:
+    """``docs`` with the repeated strings cut out of the text; rows that lose all of it go.
+
+    Characters of which a cut leaves only some bytes go too.  Other columns
+    stay as they are.
+    """
+    rows, copies, cut = _judged_texts(docs, depth, id_col, text_col, text_per_bucket, contexts_per_bucket,
+                                      contexts_per_anchor)
+    whole = rows.where(F.col("n_bytes") >= depth).select("text_key").distinct().join(
+        copies.where("copies > 1"), "text_key").select("text_key", F.lit("").alias("kept"))
+    changed = cut.select("text_key", "kept").unionByName(whole).withColumnRenamed(
+        "text_key", "text_key_").withColumnRenamed("kept", "kept_")
+    joined = with_text_key(docs, _text_key, text_col).join(changed, "text_key_", "left")
+    return joined.where("kept_ IS NULL OR kept_ <> ''").select(
+        *[F.coalesce("kept_", text_col).alias(c) if c == text_col else F.col(c) for c in docs.columns])
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses to strings of 200 bytes that occur again."""
-    return remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
+    return remove_repeats(table(spark, tables_dir, "documents"))

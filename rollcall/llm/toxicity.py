@@ -136,6 +136,15 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", t
     return id_and_text(docs, id_col, text_col).mapInArrow(score, "doc_id long, score double")
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores below ``threshold``."""
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(x.as_py() or "") < threshold for x in batch[text_col]], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document's label is kept for evaluation and never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))

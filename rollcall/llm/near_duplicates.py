@@ -37,7 +37,7 @@ from rollcall.llm.hashing import shingle_set
 from rollcall.llm.prefix_tree import similar_links
 
 #: Bytes of text whose shingles one task compares, and shingles that one prefix tree holds.
-TEXT_PER_BUCKET, TREE_SHINGLES = 16_000_000, 3_000_000
+TEXT_PER_BUCKET, TREE_SHINGLES = 64_000_000, 3_000_000
 #: Shingles gathered before they are passed on.
 _FLUSH = 2_000_000
 _SIGNATURE = ("doc_id long, text_key long, set_key long, n_shingles long, n_tested long, n_shared long, "

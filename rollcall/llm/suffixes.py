@@ -40,12 +40,12 @@ def anchors(text: bytes, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return at[firsts], hashes[at[firsts]], firsts
 
 
-def _ranked(*keys: np.ndarray) -> np.ndarray:
-    """Equal numbers for equal tuples of keys, each key after the first below 2**31."""
-    rank = np.unique(keys[0], return_inverse=True)[1]
-    for key in keys[1:]:
-        rank = np.unique(rank * np.int64(2**31) + key, return_inverse=True)[1]
-    return rank
+def _rank(block: np.ndarray, places: np.ndarray, offsets: list[int]) -> np.ndarray:
+    """Equal numbers for places whose blocks at all offsets are equal."""
+    key = block[places + offsets[0]]
+    for offset in offsets[1:]:
+        key = mixed(key) + block[places + offset]
+    return np.unique(key, return_inverse=True)[1]
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -54,23 +54,19 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndar
     Suffixes are sorted by their first and last block.  Ties are resolved by
     the ranks of the positions in the difference cover: for any two suffixes
     some shift below the period leads both into the cover, where a rank of
-    the bytes between the blocks is known.  Memory is a few numbers for each
-    byte of ``data``.
+    the bytes between the blocks is known.  Blocks are told apart by 64-bit
+    hashes.  Memory is a few numbers for each byte of ``data``.
     """
-    data = np.concatenate([data, np.zeros(8, np.uint8)])
-    words = np.lib.stride_tricks.as_strided(data.view(np.uint8), (len(data) - 7, 8), (1, 1)).copy().view(np.uint64)[:, 0]
-    rank, size = _ranked(words), 8
-    while size < BLOCK:
-        rank = _ranked(rank[:-size], rank[size:])
-        size *= 2
+    running, _, down = polynomial(data)
+    block = mixed((running[BLOCK:] - running[:-BLOCK]) * down[:len(data) - BLOCK + 1])
     middle = depth - BLOCK
     offsets = [*range(0, middle - BLOCK, BLOCK), middle - BLOCK]
-    place = np.arange(len(rank) - offsets[-1])
+    place = np.arange(len(block) - offsets[-1])
     place = place[np.isin(place % PERIOD, COVER)]
     cover = np.full(len(data), -1, np.int64)
-    cover[place] = _ranked(*(rank[place + o] for o in offsets))
+    cover[place] = _rank(block, place, offsets)
 
-    ends = _ranked(rank[starts], rank[starts + middle])
+    ends = _rank(block, starts, [0, middle])
     order = np.argsort(ends, kind="stable")
     repeated = np.zeros(len(starts), bool)
     while len(order) > 1:

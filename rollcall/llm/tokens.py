@@ -20,6 +20,7 @@ each; an empty table gives no files and an empty result.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
@@ -133,6 +134,12 @@ def _word_lists(text: str, part: int = 1_000_000) -> Iterator[list[str]]:
         start = end + 1
 
 
+@functools.lru_cache(maxsize=1)
+def encoder_for(path: str) -> Encoder:
+    """The encoder of this Python worker, which keeps the words it has met from task to task."""
+    return Encoder(path)
+
+
 def tokenizer_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -141,7 +148,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     """``doc_id, n_tokens`` with the end id counted, for every row."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = encoder_for(vocabulary)
         size = encoder.dtype.itemsize
         for batch in batches:
             lengths = [len(x) // size + 1 for x in encoder.encode(x.as_py() for x in batch["text"])]
@@ -163,7 +170,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         file = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:12]}"
         for batch in batches:
             if encoder is None:
-                encoder = Encoder(vocabulary)
+                encoder = encoder_for(vocabulary)
                 store, path = open_store(file)
                 store.create_dir(os.path.dirname(path), recursive=True)
                 ids_out, docs_out = store.open_output_stream(path + ".ids"), store.open_output_stream(path + ".docs")

@@ -41,8 +41,8 @@ def test_level(year_level: Column, completed: Column, tz: str = DEFAULT_TZ) -> C
     top norm level; NULL without digits or a completion time.
     """
     month = F.month(local_time(completed, tz))
-    level = first_int(year_level) - F.when(month <= 4, 1).otherwise(0)
-    return F.least(level, F.lit(MAX_NORM_LEVEL))
+    level = first_int(year_level) - (month <= 4).cast("int")
+    return F.when(level > MAX_NORM_LEVEL, MAX_NORM_LEVEL).otherwise(level)
 
 
 def with_norm_category(sittings: DataFrame, tests: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -142,7 +142,8 @@ def latest_scores_wide(scores: DataFrame, families: Sequence[str] = WIDE_FAMILIE
 
     The latest row per family is found inside one aggregation keyed by
     student (``max_by`` on (time, sitting_id)), so the table needs a single
-    shuffle instead of a ranking pass followed by a pivot.
+    shuffle instead of a ranking pass followed by a pivot.  Students with
+    scores of other families only have NULL in every group.
     """
     order = F.struct("time", "sitting_id")
     aggs = []
@@ -150,8 +151,7 @@ def latest_scores_wide(scores: DataFrame, families: Sequence[str] = WIDE_FAMILIE
         pick = F.max_by(F.when(F.col("test") == fam, F.struct(*fields)),
                         F.when(F.col("test") == fam, order)).alias(fam)
         aggs.append(pick)
-    wide = (scores.where(F.col("test").isin(*families))
-            .groupBy("school_id", "username").agg(*aggs))
+    wide = scores.groupBy("school_id", "username").agg(*aggs)
     cols = [F.col(f"{fam}.{f}").alias(f"{fam.lower()}_{f}") for fam in families for f in fields]
     return wide.select("school_id", "username", *cols)
 

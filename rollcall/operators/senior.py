@@ -108,10 +108,9 @@ def moderated_school_scores(shares: DataFrame, lookup: DataFrame) -> DataFrame:
             & (F.col("s.result") == F.col("m.school_score")))
     joined = s.join(m, cond, "left")
     return joined.select(
-        "s.school_id", "s.year", "s.student_number", "s.student_name", "s.focus_area", "s.class",
-        "s.result", "s.max_score", "s.siar", "s.siar_max_score", "s.unit", "s.ga", "s.siar_score",
-        "s.unit_code", canonical_subject(F.col("s.unit_name")).alias("unit_name"),
-        "s.result_percentage", F.col("m.school_score").alias("school_score"),
+        *[f"s.{c}" for c in shares.columns if c != "unit_name"],
+        canonical_subject(F.col("s.unit_name")).alias("unit_name"),
+        F.col("m.school_score").alias("school_score"),
         F.col("m.moderated_score").alias("moderated_score"))
 
 
@@ -134,12 +133,12 @@ def study_scores(external: DataFrame) -> DataFrame:
 
     The unit name loses its last character (the unit number) and is
     trimmed.  ``line`` orders the rows of a file; the first row of the
-    earliest file wins.
+    earliest file wins, and a hash of the row settles repeated line numbers.
     """
     stacked = stack_yearly_exports(external, "external scores")
     unit = F.trim(F.expr("substring(unit_name, 1, length(unit_name) - 1)"))
     w = (Window.partitionBy("school_id", "year", "unit_name", "student_number")
-         .orderBy("source_file", "line"))
+         .orderBy("source_file", "line", F.xxhash64(*external.columns)))
     first = (stacked.withColumn("unit_name", unit)
              .withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n"))
     value = F.when(~F.col("study_score").isin(*NO_STUDY_SCORE),

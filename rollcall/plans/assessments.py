@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.operators import catalog as cat
 from rollcall.operators import dimensions as dims
@@ -53,12 +54,14 @@ def attach_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sitting summaries with their response sets attached by sitting id.
 
     The portal delivers summaries and response sets separately; here both
-    come from the sittings export, deduplicated per sitting.
+    come from the sittings export.  Of a repeated sitting the row updated
+    last gives both, so a summary never meets another row's responses.
     """
     s = Tables(spark, tables_dir).test_sittings
-    summaries = s.drop("responses").dropDuplicates(["sitting_id"])
-    responses = s.select("sitting_id", "responses").dropDuplicates(["sitting_id"])
-    return cat.attach_responses(summaries, responses)[0]
+    order = F.struct(F.col("updated"), F.xxhash64(*s.columns))
+    latest = s.groupBy("sitting_id").agg(
+        F.max_by(F.struct(*[c for c in s.columns if c != "sitting_id"]), order).alias("row")).select("sitting_id", "row.*")
+    return cat.attach_responses(latest.drop("responses"), latest.select("sitting_id", "responses"))[0]
 
 
 def norm_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,5 +13,5 @@ SELECT school_id, username,
   max(year_level) FILTER (WHERE test = 'Science') AS science_year_level,
   max(scale_score) FILTER (WHERE test = 'Science') AS science_scale_score,
   max(category) FILTER (WHERE test = 'Science') AS science_category
-FROM l WHERE test IN ('Maths', 'Reading', 'Science')
+FROM l
 GROUP BY school_id, username

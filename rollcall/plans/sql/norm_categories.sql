@@ -2,9 +2,8 @@
 WITH n AS (SELECT t.test_id, unnest(t.norms) AS n FROM test_catalog t),
 norms AS (SELECT test_id, CAST(n.level AS INTEGER) AS level, n.mean AS mean, n.sd AS sd FROM n),
 s AS (
-  SELECT s.*, least(TRY_CAST(regexp_extract(year_level, '([0-9]+)', 1) AS INTEGER)
-           - CASE WHEN month(timezone('Australia/Melbourne', timezone('UTC', completed))) <= 4
-                  THEN 1 ELSE 0 END, 10) AS level
+  SELECT s.*, TRY_CAST(regexp_extract(year_level, '([0-9]+)', 1) AS INTEGER)
+           - CAST(month(timezone('Australia/Melbourne', timezone('UTC', completed))) <= 4 AS INTEGER) AS own_level, CASE WHEN own_level > 10 THEN 10 ELSE own_level END AS level
   FROM test_sittings s),
 z AS (SELECT s.*, (s.scale_score - norms.mean) / norms.sd AS z
       FROM s LEFT JOIN norms ON norms.test_id = s.test_id AND norms.level = s.level)

@@ -40,6 +40,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)  # repeated rows are told apart
     begins = ~F.col("role").eqNullSafe(F.lag("role").over(order))
     ends = ~F.col("role").eqNullSafe(F.lead("role").over(order))
     pieces = (rows.withColumn("position", F.row_number().over(order))
@@ -48,7 +49,7 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
               .withColumn("body", escaped(F.col("text")))
               .withColumn("tail", F.when(ends, F.lit(CLOSE)).otherwise(F.lit("")))
               .withColumn("size", F.length("head") + F.length("body") + F.length("tail"))
-              .withColumn("start", F.sum("size").over(order) - F.length("body") - F.length("tail")))
+              .withColumn("start", F.sum("size").over(so_far) - F.length("body") - F.length("tail")))
     span = F.when(F.col("role") == loss_role, F.struct(F.col("start"), F.length("body").cast("long").alias("length")))
     ordered = F.array_sort(F.collect_list(F.struct(
         "position", F.concat("head", "body", "tail").alias("piece"), span.alias("span"))))

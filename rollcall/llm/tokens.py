@@ -227,7 +227,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     step = F.greatest(F.lit(1), F.least(F.lit(10_000), (F.lit(READ_IDS) * F.col("n_docs") / F.col("n_ids")))).cast("long")
     tasks = files.withColumn("step", step).withColumn(
         "first", F.explode(F.expr("sequence(0, n_docs - 1, step)"))).withColumn("last", F.col("first") + F.col("step"))
-    return tasks.drop("step", "n_ids").repartition("file", "first").mapInArrow(
+    tasks = tasks.drop("step", "n_ids")
+    return tasks.repartition(max(1, tasks.count()), "file", "first").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     gathered in one place, and each round is written to the shared folder.
     Self-loops keep a node without other links; NULL ends are ignored.
     """
-    edges = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
+    edges = written(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna(), "edges")
     nodes = edges.select(F.explode(F.array("u", "v")).alias("node"))
     links = written(edges.where("u <> v").select(F.greatest("u", "v").alias("u"),
                                                  F.least("u", "v").alias("v")).distinct(), "links")

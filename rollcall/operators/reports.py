@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.lookups import map_lookup
-from rollcall.functions.numeric import mean_half_even
+from rollcall.functions.numeric import exact_units, mean_of_units
 from rollcall.functions.ranking import spread
 from rollcall.functions.text import base_name, year_in_name
 from rollcall.operators.rules import (LEARNING_TASK_RULES, PROGRESS_RULES, REPLACEMENTS,
@@ -24,6 +24,8 @@ from rollcall.operators.rules import (LEARNING_TASK_RULES, PROGRESS_RULES, REPLA
 RESULT_COLUMNS = ["school_id", "time", "learning_area", "subject", "class_code", "teacher",
                   "student_code", "result_name", "result_grade", "result_score", "type"]
 
+SUMMARY_KEYS = ["school_id", "time", "learning_area", "student_code"]
+
 RULE_INDEX = "_rule"
 
 _SEMESTER = r"(?i)sem[a-z ]*(1|2|one|two)"
@@ -258,23 +260,37 @@ def results_fact(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), [p.select(*RESULT_COLUMNS) for p in parts])
 
 
-def results_summary(results: DataFrame, types: Mapping[str, str] = SUMMARY_TYPES) -> DataFrame:
-    """Mean score per (school, time, learning area, student), one column per type.
+def result_sums(results: DataFrame, types: Mapping[str, str] = SUMMARY_TYPES) -> DataFrame:
+    """Exact score total and count per summary key, one pair of columns per type.
 
-    Means are rounded half to even at two places on the exact mean.  Rows
-    with a NULL key or score are ignored; keys where every type is NULL give
-    no row.  One shuffle: conditional aggregates replace a pivot, with
-    partial aggregation before the exchange.
+    Rows with a NULL key or score are ignored.  One shuffle: conditional
+    aggregates replace a pivot, with partial aggregation before the exchange.
     """
-    keys = ["school_id", "time", "learning_area", "student_code"]
-    valid = results.where(reduce(lambda a, b: a & b,
-                                 [F.col(k).isNotNull() for k in keys])
+    valid = results.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in SUMMARY_KEYS])
                           & F.col("result_score").isNotNull()
                           & F.col("type").isin(*types))
-    aggs = [mean_half_even(F.when(F.col("type") == t, F.col("result_score"))).alias(c)
-            for t, c in types.items()]
-    out = valid.groupBy(*keys).agg(*aggs)
-    return out.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in types.values()]))
+    aggs = []
+    for t, c in types.items():
+        units = F.when(F.col("type") == t, exact_units(F.col("result_score")))
+        aggs += [F.sum(units).alias(f"{c}_total"), F.count(units).alias(f"{c}_count")]
+    return valid.groupBy(*SUMMARY_KEYS).agg(*aggs)
+
+
+def add_sums(sums: DataFrame) -> DataFrame:
+    """Sums of separate sets of results, added up to one row per summary key."""
+    return sums.groupBy(*SUMMARY_KEYS).agg(
+        *[F.sum(c).alias(c) for c in sums.columns if c not in SUMMARY_KEYS])
+
+
+def summary_means(sums: DataFrame, types: Mapping[str, str] = SUMMARY_TYPES) -> DataFrame:
+    """Mean score per summary key and type, rounded half to even at two places."""
+    means = [mean_of_units(F.col(f"{c}_total"), F.col(f"{c}_count")).alias(c) for c in types.values()]
+    return sums.select(*SUMMARY_KEYS, *means)
+
+
+def results_summary(results: DataFrame, types: Mapping[str, str] = SUMMARY_TYPES) -> DataFrame:
+    """Mean score per (school, time, learning area, student), one column per type."""
+    return summary_means(result_sums(results, types), types)
 
 
 def reportable_tasks(tasks: DataFrame, cycles: Sequence[str] = REPORTABLE_CYCLES) -> DataFrame:

@@ -45,15 +45,15 @@ def new_version() -> str:
     return f"v-{uuid.uuid4().hex}"
 
 
-def write_pointer(spark: SparkSession, root: str, version: str) -> None:
+def write_pointer(spark: SparkSession, root: str, version: str, markers: str = VERSIONS) -> None:
     """Make ``version`` current under ``root`` by creating its marker; nothing is replaced."""
-    marker, fs = _jvm_path(spark, f"{root}/{VERSIONS}/{time.time_ns():020d}-{version}")
+    marker, fs = _jvm_path(spark, f"{root}/{markers}/{time.time_ns():020d}-{version}")
     fs.create(marker, False).close()
 
 
-def read_pointer(spark: SparkSession, root: str) -> str | None:
+def read_pointer(spark: SparkSession, root: str, markers: str = VERSIONS) -> str | None:
     """The current version under ``root`` (latest marker), or None when none was made."""
-    folder, fs = _jvm_path(spark, f"{root}/{VERSIONS}")
+    folder, fs = _jvm_path(spark, f"{root}/{markers}")
     if not fs.exists(folder):
         return None
     names = sorted(n for n in (s.getPath().getName() for s in fs.listStatus(folder))

@@ -11,35 +11,44 @@ Tables are versioned folders under a root; a version becomes current when
 its marker is created (see :mod:`rollcall.sources.sinks`).  A forced
 refresh builds a new version from every file, with a fresh checkpoint, and
 then marks it current; readers never see a half-built table and nothing is
-deleted or overwritten.
+deleted or overwritten.  A version is recorded as begun before its stream
+starts, so when a first run or a refresh is stopped midway, the next run
+(without ``refresh``) goes on with it.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.operators import dimensions as dims
 from rollcall.operators import reports as rep
-from rollcall.sources.sinks import read_pointer, write_pointer
+from rollcall.sources.sinks import new_version, read_pointer, write_pointer
 from rollcall.sources.tables import SCHEMAS, Tables
 
 #: Files a micro-batch takes at most; bounds the work of one batch.
 FILES_PER_BATCH = 64
-#: Student shards per school of the streamed summary: the unit of recomputation.  Many
-#: small shards keep a batch's recomputation close to the students it touched, even in a
-#: school that holds a large share of all rows.
-SHARDS = 512
+#: Markers of versions whose stream has begun.
+BEGUN = "_begun"
 
 
-def _version(spark: SparkSession, root: str, refresh: bool) -> tuple[str, bool]:
-    current = None if refresh else read_pointer(spark, root)
-    if current:
-        return current, False
-    return f"v-{uuid.uuid4().hex}", True
+def _begun_version(spark: SparkSession, root: str, refresh: bool,
+                   prepare: Callable[[str], None] = lambda path: None) -> str:
+    """The version begun last, or a new one, prepared and recorded, on ``refresh`` or without any."""
+    version = None if refresh else read_pointer(spark, root, BEGUN)
+    if version is None:
+        version = new_version()
+        prepare(os.path.join(root, version))
+        write_pointer(spark, root, version, BEGUN)
+    return version
+
+
+def _make_current(spark: SparkSession, root: str, version: str) -> None:
+    if read_pointer(spark, root) != version:
+        write_pointer(spark, root, version)
 
 
 def _export_stream(spark: SparkSession, landing: str, table: str) -> DataFrame:
@@ -56,15 +65,14 @@ def ingest_report_exports(spark: SparkSession, landing: str, root: str,
     see only committed files.  ``refresh`` rebuilds the table from all
     files as a new version.
     """
-    version, new = _version(spark, root, refresh)
+    version = _begun_version(spark, root, refresh)
     path = os.path.join(root, version)
     query = (_export_stream(spark, landing, "semester_reports").writeStream
              .format("parquet").outputMode("append")
              .option("checkpointLocation", os.path.join(path, "_checkpoint"))
              .trigger(availableNow=True).start(os.path.join(path, "data")))
     query.awaitTermination()
-    if new:
-        write_pointer(spark, root, version)
+    _make_current(spark, root, version)
     return read_report_exports(spark, root)
 
 
@@ -76,39 +84,11 @@ def read_report_exports(spark: SparkSession, root: str) -> DataFrame:
             .parquet(os.path.join(root, version, "data")).select(*columns))
 
 
-def _shard(col: str = "student_code"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(SHARDS)).cast("int")
-
-
-def _summary(reports: DataFrame, tasks: DataFrame, classes_typed: DataFrame,
-             enrol: DataFrame) -> DataFrame:
-    fact = rep.results_fact(rep.learning_task_results(tasks, enrol, classes_typed),
-                            rep.semester_report_results(reports, classes_typed))
-    return rep.results_summary(fact).withColumn("shard", _shard())
-
-
-COMMITS = "_commits"
-BASES = "_bases"
-#: Committed batches after which a run compacts the summary into one batch.
+BATCHES, BASES = "_batches", "_bases"
+#: Batches after which a run adds them up into one base.
 COMPACT_AFTER = 64
 
 
-def _write_shards(spark: SparkSession, summary: DataFrame, summary_root: str) -> int:
-    """Write recomputed shards as the next batch folder, then create its commit marker.
-
-    Batches are numbered in commit order (one more than any committed
-    before), so the latest batch of a shard is always its newest state; a
-    batch replayed after a restart simply commits again, later.
-    """
-    names = _marker_names(spark, os.path.join(summary_root, COMMITS))
-    index = int(names[-1].split("-", 1)[0]) + 1 if names else 0
-    attempt = uuid.uuid4().hex[:12]
-    folder = os.path.join(summary_root, f"b-{index:012d}-{attempt}")
-    summary.repartition("school_id", "shard").write.mode("errorifexists").parquet(folder)
-    _create_marker(spark, os.path.join(summary_root, COMMITS, f"{index:012d}-{attempt}"))
-    return index
-
-
 def _marker_names(spark: SparkSession, folder_path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(folder_path)
@@ -119,40 +99,26 @@ def _marker_names(spark: SparkSession, folder_path: str) -> list[str]:
                   if not n.startswith((".", "_")))
 
 
-def _committed_batches(spark: SparkSession, summary_root: str) -> list[tuple[int, str]]:
-    """(index, folder) of each committed batch from the latest compaction on.
-
-    Batches before the latest base (see :func:`compact_results_summary`) are
-    left out; folders without a commit marker were never committed and are
-    never read.
-    """
-    bases = _marker_names(spark, os.path.join(summary_root, BASES))
-    base = int(bases[-1]) if bases else 0
-    latest: dict[str, str] = {}
-    for name in _marker_names(spark, os.path.join(summary_root, COMMITS)):
-        index, attempt = name.split("-", 1)
-        latest[index] = attempt
-    return [(int(i), os.path.join(summary_root, f"b-{i}-{a}")) for i, a in sorted(latest.items())
-            if int(i) >= base]
-
-
-def _create_marker(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False).close()
+def _write_sums(spark: SparkSession, sums: DataFrame, sums_root: str, kind: str, index: int) -> None:
+    """Write sums as a new folder, then create the marker that lets readers see it."""
+    name = f"{index:012d}-{uuid.uuid4().hex[:12]}"
+    sums.write.mode("errorifexists").parquet(os.path.join(sums_root, f"sums-{name}"))
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(sums_root, kind, name))
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 
 
-def compact_results_summary(spark: SparkSession, root: str) -> None:
-    """Write the current summary (each shard's latest rows) as one batch and make it the base.
+def _current_sums(spark: SparkSession, sums_root: str) -> dict[int, str]:
+    """The folder of the latest base and of each batch after it, by number.
 
-    Readers then read that batch and the ones after it only, so the cost of
-    a read stays proportional to the table, not to the number of batches
-    since the version began.  Earlier batches stay on disk.
+    A batch replayed after a crash has several folders with the same sums;
+    one of them counts.
     """
-    summary_root = os.path.join(root, read_pointer(spark, root), "summary")
-    batches = _committed_batches(spark, summary_root)
-    index = _write_shards(spark, _latest_rows(spark, [f for _, f in batches]), summary_root)
-    _create_marker(spark, os.path.join(summary_root, BASES, f"{index:012d}"))
+    base = _marker_names(spark, os.path.join(sums_root, BASES))[-1]
+    names = {int(base[:12]): base}
+    for name in _marker_names(spark, os.path.join(sums_root, BATCHES)):
+        if int(name[:12]) > int(base[:12]):
+            names[int(name[:12])] = name
+    return {i: os.path.join(sums_root, f"sums-{name}") for i, name in names.items()}
 
 
 def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: str, root: str,
@@ -160,77 +126,42 @@ def run_results_summary_stream(spark: SparkSession, landing: str, tables_dir: st
     """Keep the results summary current as report files arrive; return the summary.
 
     Classes, enrolments and learning tasks are static and read from
-    ``tables_dir``; report files stream in from ``landing``.  A run first
-    lands new files' rows in a raw table through the file sink (each file
-    once), then streams those rows on: each batch recomputes the summary of
-    the (school, student shard) partitions it touched, from all raw rows
-    and tasks of those shards, and writes them as a new committed batch.
-    Readers keep, per shard, the rows of its latest batch, so per-batch work
-    follows what changed, not the whole table.  A new version starts from
-    the summary of the learning tasks alone.  Once more than
-    ``compact_after`` batches are committed, the run compacts them.
-    Nothing is overwritten.
+    ``tables_dir`` when a version begins; report files stream in from
+    ``landing``.  Each batch writes the exact score totals and counts of its
+    own rows per summary key, and readers add them up, so no batch reads
+    earlier rows.  The learning tasks' sums are the first base.  Once more
+    than ``compact_after`` batches follow the latest base, the run adds all
+    up into a new one.  Nothing is overwritten.
     """
-    version, new = _version(spark, root, refresh)
+    def prepare(path: str) -> None:
+        t = Tables(spark, tables_dir)
+        dims.classes_dim(t.classes).write.parquet(os.path.join(path, "classes"))
+        classes_typed = spark.read.parquet(os.path.join(path, "classes"))
+        tasks = rep.learning_task_results(
+            t.learning_tasks, dims.enrolments_dim(t.enrolments, classes_typed), classes_typed)
+        _write_sums(spark, rep.result_sums(tasks), os.path.join(path, "sums"), BASES, 0)
+
+    version = _begun_version(spark, root, refresh, prepare)
     path = os.path.join(root, version)
-    raw_data, summary_root = os.path.join(path, "raw", "data"), os.path.join(path, "summary")
-    t = Tables(spark, tables_dir)
-    classes_path, enrol_path = os.path.join(path, "classes"), os.path.join(path, "enrolments")
-    if new:
-        dims.classes_dim(t.classes).write.mode("errorifexists").parquet(classes_path)
-        dims.enrolments_dim(t.enrolments, spark.read.parquet(classes_path)) \
-            .write.mode("errorifexists").parquet(enrol_path)
-    classes_typed, enrol = spark.read.parquet(classes_path), spark.read.parquet(enrol_path)
-    tasks = t.learning_tasks.withColumn("shard", _shard())
-    if new:
-        empty_reports = spark.createDataFrame([], SCHEMAS["semester_reports"])
-        _write_shards(spark, _summary(empty_reports, tasks.drop("shard"), classes_typed, enrol),
-                      summary_root)
-
-    landed = (_export_stream(spark, landing, "semester_reports").writeStream
-              .format("parquet").outputMode("append")
-              .option("checkpointLocation", os.path.join(path, "raw", "_checkpoint"))
-              .trigger(availableNow=True).start(raw_data))
-    landed.awaitTermination()
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("school_id", _shard().alias("shard")).distinct()
-        raw = (spark.read.schema(SCHEMAS["semester_reports"]).parquet(raw_data)
-               .withColumn("shard", _shard()))
-        reports = raw.join(touched, ["school_id", "shard"], "left_semi").drop("shard")
-        shard_tasks = tasks.join(touched, ["school_id", "shard"], "left_semi").drop("shard")
-        _write_shards(spark, _summary(reports, shard_tasks, classes_typed, enrol), summary_root)
-
-    query = (spark.readStream.schema(SCHEMAS["semester_reports"])
-             .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(raw_data)
-             .writeStream.foreachBatch(apply_batch)
-             .option("checkpointLocation", os.path.join(summary_root, "_checkpoint"))
+    sums_root = os.path.join(path, "sums")
+    classes_typed = spark.read.parquet(os.path.join(path, "classes"))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        results = rep.semester_report_results(batch, classes_typed)
+        _write_sums(spark, rep.result_sums(results), sums_root, BATCHES, batch_id + 1)
+
+    query = (_export_stream(spark, landing, "semester_reports").writeStream.foreachBatch(add_batch)
+             .option("checkpointLocation", os.path.join(path, "_checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if new:
-        write_pointer(spark, root, version)
-    if len(_committed_batches(spark, summary_root)) > compact_after:
-        compact_results_summary(spark, root)
+    folders = _current_sums(spark, sums_root)
+    if len(folders) - 1 > compact_after:
+        _write_sums(spark, rep.add_sums(spark.read.parquet(*folders.values())), sums_root, BASES, max(folders))
+    _make_current(spark, root, version)
     return read_results_summary(spark, root)
 
 
-SUMMARY_SCHEMA = ("school_id bigint, time date, learning_area string, student_code string, "
-                  "academic double, standards double, work_habits double, shard int")
-
-
-def _latest_rows(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Per (school, shard), the rows of its latest batch among ``folders``, with ``shard``."""
-    rows = (spark.read.schema(SUMMARY_SCHEMA).parquet(*folders)
-            .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"/b-([0-9]+)-", 1)
-                        .cast("long")))
-    latest = rows.groupBy("school_id", "shard").agg(F.max("batch").alias("batch"))
-    return rows.join(latest, ["school_id", "shard", "batch"], "left_semi").drop("batch")
-
-
 def read_results_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The current streamed results summary: per (school, shard), the rows of its latest batch."""
-    version = read_pointer(spark, root)
-    folders = [f for _, f in _committed_batches(spark, os.path.join(root, version, "summary"))]
-    return _latest_rows(spark, folders).select(
-        "school_id", "time", "learning_area", "student_code", "academic", "standards",
-        "work_habits")
+    """The current streamed results summary: the means of all sums written so far."""
+    folders = _current_sums(spark, os.path.join(root, read_pointer(spark, root), "sums"))
+    return rep.summary_means(rep.add_sums(spark.read.parquet(*folders.values())))

@@ -101,7 +101,8 @@ def parent_letter_table(scores: DataFrame, students_typed: DataFrame, as_of: str
     remaining per (student, test) is kept and pivoted by test.  Students
     come with preferred name, title-cased surname and year level; with
     ``households`` (school_id, student_code, household_title, adult_email)
-    there is a row per household, otherwise one per student.  Gaps read
+    there is a row per household and one for a student without any,
+    otherwise one per student.  Gaps read
     'No test completed' for dates and 'N/a' for wording and goals.
     """
     cutoff = F.to_timestamp(F.lit(as_of)) - F.expr(f"INTERVAL {RECENT_WEEKS * 7} DAYS")
@@ -130,6 +131,6 @@ def parent_letter_table(scores: DataFrame, students_typed: DataFrame, as_of: str
     out = people.join(wide, ["school_id", "username"], "inner")
     if households is not None:
         out = out.join(households.withColumnRenamed("student_code", "username"),
-                       ["school_id", "username"], "inner")
+                       ["school_id", "username"], "left")
     return out.select("school_id", "username", "preferred_name", "last_name", "year_level",
                       *[c for c in out.columns if c in ("household_title", "adult_email")], *cols)

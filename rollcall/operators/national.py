@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.functions.lookups import map_lookup
 from rollcall.functions.ranking import spread
 from rollcall.operators.logistic import fit_logistic_per_group
 
@@ -239,3 +240,43 @@ def outcome_levels(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
                .where("attempts > 1"))
     return table, rejects
 
+
+def repeated_attempts(payloads: DataFrame) -> DataFrame:
+    """Every (payload, student, domain column) with more than one attempt, and how many.
+
+    These leave a gap in :func:`outcome_levels`.  A missing student id counts
+    as empty text; domains without an outcomes column are left out.
+    """
+    column = map_lookup(dict(OUTCOME_HEADINGS), _outcome_column(F.col("a.domain.domain_name")))
+    return (payloads.select("payload_id", "school_id", F.explode("attempts").alias("a"))
+            .select("payload_id", "school_id", F.coalesce("a.student.student_id", F.lit("")).alias("student_id"),
+                    column.alias("domain"))
+            .where("domain IS NOT NULL").groupBy("payload_id", "student_id", "domain")
+            .agg(F.min("school_id").alias("school_id"), F.count(F.lit(1)).alias("attempts")).where("attempts > 1"))
+
+
+def outcome_student_match(outcomes: DataFrame, students: DataFrame) -> DataFrame:
+    """Each outcome row with the student code it came with or the one its details lead to.
+
+    Rows without a code are looked up by school, surname, first name and date
+    of birth among students of any status.  One candidate is taken, several
+    make the row ambiguous.  Names compare without outer spaces and case.
+    The students are reduced to one row per key first, so no outcome row is
+    multiplied.
+    """
+    def folded(name: str) -> Column:
+        return F.lower(F.upper(F.trim(name)))
+
+    people = (students.select("school_id", folded("last_name").alias("_last"), folded("first_name").alias("_first"),
+                              F.try_to_date(F.trim("date_of_birth"), "d/M/yyyy").alias("_born"), "student_code")
+              .dropna().groupBy("school_id", "_last", "_first", "_born")
+              .agg(F.min("student_code").alias("_least"), F.max("student_code").alias("_greatest")))
+    keyed = (outcomes.withColumn("_last", folded("surname")).withColumn("_first", folded("first_name"))
+             .withColumn("_born", F.try_to_date(F.trim("date_of_birth"), "yyyy-MM-dd")))
+    given = F.coalesce(F.trim("cases_id") != "", F.lit(False))
+    single = F.col("_least") == F.col("_greatest")
+    return keyed.join(people, ["school_id", "_last", "_first", "_born"], "left").select(
+        "aps_year", "school_id", "reporting_test", "surname", "first_name", "date_of_birth", "cases_id",
+        F.when(given, F.col("cases_id")).when(single, F.col("_least")).alias("student_code"),
+        F.when(given, "given").when(single, "found").when(F.col("_least").isNotNull(), "ambiguous")
+        .otherwise("none").alias("match"))

@@ -156,6 +156,27 @@ def latest_scores_wide(scores: DataFrame, families: Sequence[str] = WIDE_FAMILIE
     return wide.select("school_id", "username", *cols)
 
 
+def score_growth(sittings: DataFrame, tests: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each scored sitting's gain over the student's previous one in the same test family.
+
+    Takes one row per sitting.  Sittings follow each other by local time, then
+    by id; a student's first one in a family has no predecessor and gives no
+    row.  ``z_change`` is NULL where either sitting has no norm.
+    """
+    scored = sittings.where("completed IS NOT NULL AND scale_score IS NOT NULL")
+    rows = (with_norm_category(scored, tests, tz).join(tests.select("test_id", "family"), "test_id", "left")
+            .select("sitting_id", "school_id", "username", F.coalesce("family", "test_name").alias("test"),
+                    local_time("completed", tz).alias("time"), "scale_score", "z"))
+    w = Window.partitionBy("school_id", "username", "test").orderBy("time", "sitting_id")
+    previous = F.lag(F.struct("sitting_id", "time", "scale_score", "z")).over(w)
+    return (rows.withColumn("previous", previous).where("previous IS NOT NULL")
+            .select("sitting_id", "school_id", "username", "test", "time",
+                    F.col("previous.sitting_id").alias("previous_sitting_id"),
+                    F.date_diff(F.to_date("time"), F.to_date("previous.time")).alias("days"), "scale_score",
+                    (F.col("scale_score") - F.col("previous.scale_score")).alias("gain"),
+                    (F.col("z") - F.col("previous.z")).alias("z_change")))
+
+
 def score_timeline(scores: DataFrame, students_typed: DataFrame) -> DataFrame:
     """Chart points of each active student's scores: fractional level, scale and error."""
     active = (students_typed.where(F.col("status") == "Active")

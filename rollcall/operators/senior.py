@@ -47,8 +47,8 @@ PROGRAM_ALIASES = {
 # Score unit names also fold the retired Further Mathematics into General Mathematics.
 SCORE_ALIASES = {**PROGRAM_ALIASES, "Further Mathematics": "General Mathematics"}
 
-# Study score texts that mean no score: ungraded, withheld, missing.
-NO_STUDY_SCORE = ("UN", "wh", "nan")
+# A study score is a plain number; other texts (ungraded, withheld) mean no score.
+STUDY_SCORE = r"^[0-9]+(\.[0-9]+)?$"
 
 MATHS_PREFIX, LANGUAGES_PREFIX = "MATHS", "LANGUAGES"
 
@@ -132,18 +132,18 @@ def study_scores(external: DataFrame) -> DataFrame:
     """First study score per (year, unit, student), with scores that are not numbers blanked.
 
     The unit name loses its last character (the unit number) and is
-    trimmed.  ``line`` orders the rows of a file; the first row of the
-    earliest file wins, and a hash of the row settles repeated line numbers.
+    trimmed.  ``line`` orders the rows of a file and the first row wins; of
+    repeated line numbers the one with the greater unit, class, teacher and
+    score is taken.
     """
     stacked = stack_yearly_exports(external, "external scores")
     unit = F.trim(F.expr("substring(unit_name, 1, length(unit_name) - 1)"))
+    ties = [c for c in ("unit_code", "class_code", "teacher_code") if c in external.columns] + ["study_score_value"]
     w = (Window.partitionBy("school_id", "year", "unit_name", "student_number")
-         .orderBy("source_file", "line", F.xxhash64(*external.columns)))
-    first = (stacked.withColumn("unit_name", unit)
-             .withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n"))
-    value = F.when(~F.col("study_score").isin(*NO_STUDY_SCORE),
-                   F.col("study_score").try_cast("double"))
-    return first.withColumn("study_score_value", F.nanvl(value, F.lit(None).cast("double")))
+         .orderBy("line", *[F.col(c).desc_nulls_last() for c in ties], F.xxhash64(*external.columns)))
+    value = F.when(F.col("study_score").rlike(STUDY_SCORE), F.col("study_score").try_cast("double"))
+    return (stacked.withColumn("unit_name", unit).withColumn("study_score_value", value)
+            .withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n"))
 
 
 def subject_dux(scores: DataFrame) -> DataFrame:

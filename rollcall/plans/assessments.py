@@ -50,6 +50,13 @@ def completed_sittings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   LISTED_START, LISTED_END)
 
 
+def _last_updated(sittings: DataFrame) -> DataFrame:
+    """One row per sitting id: of a repeated sitting the row updated last."""
+    order = F.struct(F.col("updated"), F.xxhash64(*sittings.columns))
+    row = F.struct(*[c for c in sittings.columns if c != "sitting_id"])
+    return sittings.groupBy("sitting_id").agg(F.max_by(row, order).alias("row")).select("sitting_id", "row.*")
+
+
 def attach_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sitting summaries with their response sets attached by sitting id.
 
@@ -57,10 +64,7 @@ def attach_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     come from the sittings export.  Of a repeated sitting the row updated
     last gives both, so a summary never meets another row's responses.
     """
-    s = Tables(spark, tables_dir).test_sittings
-    order = F.struct(F.col("updated"), F.xxhash64(*s.columns))
-    latest = s.groupBy("sitting_id").agg(
-        F.max_by(F.struct(*[c for c in s.columns if c != "sitting_id"]), order).alias("row")).select("sitting_id", "row.*")
+    latest = _last_updated(Tables(spark, tables_dir).test_sittings)
     return cat.attach_responses(latest.drop("responses"), latest.select("sitting_id", "responses"))[0]
 
 
@@ -103,6 +107,12 @@ def latest_scores_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.latest_scores_wide(sitting_scores(spark, tables_dir))
 
 
+def score_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gain from one sitting to the next per student and test family."""
+    t = Tables(spark, tables_dir)
+    return sc.score_growth(_last_updated(t.test_sittings), t.test_catalog)
+
+
 def score_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart points of active students' scores over school years."""
     t = Tables(spark, tables_dir)

@@ -45,11 +45,17 @@ def sitting_group_report(spark: SparkSession, tables_dir: str,
 
 
 def parent_letter_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each active student's latest recent Maths and Reading result, with wording and goals."""
+    """Each household's student with the latest recent Maths and Reading result, wording and goals.
+
+    Students without a household in the export keep one row, without title
+    and address, so that nobody goes without a letter.
+    """
     t = Tables(spark, tables_dir)
     scores = sc.sitting_scores(t.test_sittings, t.test_catalog)
     students = dims.students_dim(t.students, statuses=("Active",))
-    return let.parent_letter_table(scores, students, AS_OF)
+    households = t.households.select("school_id", "student_code", "household_title",
+                                     F.col("adult_1_email").alias("adult_email")).distinct()
+    return let.parent_letter_table(scores, students, AS_OF, households)
 
 
 def parent_letters_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -80,3 +80,9 @@ def question_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outcome_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload attempts reshaped to the outcomes layout."""
     return nat.outcome_levels(Tables(spark, tables_dir).national_payloads)[0]
+
+
+def outcome_student_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The student behind each outcome row, also where the row came without a student code."""
+    t = Tables(spark, tables_dir)
+    return nat.outcome_student_match(t.national_outcomes, t.students)

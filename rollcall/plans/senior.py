@@ -13,7 +13,7 @@ from rollcall.operators import senior as sen
 from rollcall.sources.tables import Tables
 
 
-def _export(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+def export_lines(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     """The lines of one kind of export with its own columns."""
     lines = Tables(spark, tables_dir).senior_exports.where(F.col(kind).isNotNull())
     return lines.select("school_id", "source_file", f"{kind}.*")
@@ -21,23 +21,23 @@ def _export(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
 
 def senior_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal details of all years, blanks filled, surname renamed."""
-    return sen.senior_students(_export(spark, tables_dir, "details"))
+    return sen.senior_students(export_lines(spark, tables_dir, "details"))
 
 
 def school_score_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """School-assessed results as a share of their maximum."""
-    return sen.school_score_shares(_export(spark, tables_dir, "school_score"))
+    return sen.school_score_shares(export_lines(spark, tables_dir, "school_score"))
 
 
 def moderation_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moderated score lookup keyed by year, subject, graded assessment and school score."""
-    points = _export(spark, tables_dir, "moderation")
+    points = export_lines(spark, tables_dir, "moderation")
     return sen.moderation_lookup(sen.stack_yearly_exports(points, "moderated coursework scores"))
 
 
 def canonical_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unit name of programs and results with its canonical score and program subject."""
-    names = (_export(spark, tables_dir, "program").select("unit_name")
+    names = (export_lines(spark, tables_dir, "program").select("unit_name")
              .unionByName(Tables(spark, tables_dir).senior_results.select("unit_name")).distinct())
     bare = F.regexp_replace("unit_name", " [1-4]$", "")
     return names.select("unit_name", sen.canonical_subject(bare).alias("score_subject"),
@@ -51,7 +51,7 @@ def moderated_school_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gat_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """General-test components with the year level of that year."""
-    lines = _export(spark, tables_dir, "general_test").withColumnRenamed("student_number", "cand_num")
+    lines = export_lines(spark, tables_dir, "general_test").withColumnRenamed("student_number", "cand_num")
     return sen.gat_scores(lines, senior_students(spark, tables_dir))
 
 
@@ -67,10 +67,10 @@ def subject_dux(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_unit_programs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final-unit classes with canonical subject names and trimmed class codes."""
-    return sen.final_unit_programs(_export(spark, tables_dir, "program"))
+    return sen.final_unit_programs(export_lines(spark, tables_dir, "program"))
 
 
 def predicted_vs_achieved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted and achieved scores with student details and class teachers."""
-    return sen.predicted_vs_achieved(_export(spark, tables_dir, "prediction"), senior_students(spark, tables_dir),
+    return sen.predicted_vs_achieved(export_lines(spark, tables_dir, "prediction"), senior_students(spark, tables_dir),
                                      final_unit_programs(spark, tables_dir))

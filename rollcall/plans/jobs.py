@@ -28,7 +28,7 @@ from rollcall.operators import scores as sc
 from rollcall.operators import writing as wr
 from rollcall.plans import assessments, reports, roster
 from rollcall.session import ensure_checkpoint_dir
-from rollcall.sources.exports import scan_csv_exports, scan_positional_csv
+from rollcall.sources.exports import scan_csv_exports, scan_positional_csv, skipped_exports
 from rollcall.sources.sinks import (RESULTS_HEADINGS, export_csv, publish_table, read_export_csv,
                                     read_published, write_import_files, write_table)
 from rollcall.sources.tables import SCHEMAS, Tables
@@ -98,6 +98,21 @@ def school_results_job(spark: SparkSession, tables_dir: str, out_dir: str | None
             .select(*summary.columns))
 
 
+def report_folder_scan(spark: SparkSession, exports_root: str, out_dir: str | None = None) -> DataFrame:
+    """The report rows of a mixed folder of CSV exports, every text as written.
+
+    Files that lack a report column are skipped whole and listed with their
+    missing columns in ``skipped_exports``.  ``school_id`` and ``source_file``
+    come from the folders above each file.
+    """
+    out = out_dir or job_dir(spark, "report_folder")
+    columns = ("student_code", "class_code", "assessment_type", "assessment_area", "result")
+    write_table(skipped_exports(spark, exports_root, columns), os.path.join(out, "skipped_exports"), partition_by=())
+    rows = scan_csv_exports(spark, exports_root, dict.fromkeys(columns, "string"),
+                            path_columns={"school_id": "bigint"}, required=columns, literal=True)
+    return rows.select("student_code", "school_id", *columns[1:], "source_file")
+
+
 def attendance_summary_job(spark: SparkSession, exports_root: str,
                            out_dir: str | None = None) -> DataFrame:
     """Half-day attendance CSV exports to a daily attendance rate per student.

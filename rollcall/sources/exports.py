@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.functions.lookups import MAX_BROADCAST_ROWS, map_lookup
 
 HEAD_BYTES = 1 << 16
 
@@ -45,7 +46,7 @@ def _header_batches(batches):
     for batch in batches:
         uris = batch.column("path").to_pylist()
         yield pa.RecordBatch.from_pydict(
-            {"file_path": uris, "header": [_first_line(u) for u in uris]},
+            {"file_path": batch.column("file_path").to_pylist(), "header": [_first_line(u) for u in uris]},
             schema=pa.schema([("file_path", pa.string()), ("header", pa.string())]))
 
 
@@ -55,10 +56,10 @@ def file_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFra
     Files are listed without reading them (only the path column of the
     binary-file source is selected), and each task reads just the head of its
     files, so finding the layouts costs a few kilobytes per file, not a pass
-    over the data.  Paths come back ready to hand to a reader.
+    over the data.  Paths are those of the readers' ``_metadata.file_path``.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob).load(root).select("path"))
+             .option("pathGlobFilter", glob).load(root).select("path", F.col("_metadata.file_path").alias("file_path")))
     return files.mapInArrow(_header_batches, "file_path string, header string")
 
 
@@ -74,48 +75,82 @@ def path_value(path: Column, name: str) -> Column:
     return F.when(raw != "", F.url_decode(F.regexp_replace(raw, r"\+", "%2B")))
 
 
+def _columns_of(header: str, renames: Mapping[str, str] | None) -> dict[str, int]:
+    """Column name to position of a header line; of a repeated heading the first."""
+    columns: dict[str, int] = {}
+    for i, heading in enumerate(next(csv.reader([header]), [])):
+        name = heading.strip()
+        columns.setdefault((renames or {}).get(name, snake_case(name)), i)
+    return columns
+
+
+def skipped_exports(spark: SparkSession, root: str, required: Collection[str],
+                    renames: Mapping[str, str] | None = None) -> DataFrame:
+    """``file_path, missing`` of every CSV file under ``root`` that lacks a required column."""
+    headers = file_headers(spark, root)
+    missing = {}
+    for row in headers.select("header").distinct().collect():
+        columns = _columns_of(row["header"], renames)
+        missing[row["header"]] = ", ".join(c for c in required if c not in columns) or None
+    return (headers.select("file_path", map_lookup(missing, F.col("header"), "string").alias("missing"))
+            .where("missing IS NOT NULL"))
+
+
 def scan_csv_exports(spark: SparkSession, root: str, schema: Mapping[str, str],
                      renames: Mapping[str, str] | None = None,
-                     path_columns: Mapping[str, str] | None = None) -> DataFrame:
+                     path_columns: Mapping[str, str] | None = None,
+                     required: Collection[str] = (), literal: bool = False) -> DataFrame:
     """Read many CSV exports whose headings differ and align the columns by name.
 
     Spark's CSV reader aligns columns by position, which silently swaps
-    columns across files with different heading orders.  Files are grouped
-    by their header line (a few layouts, however many files) and each
-    layout is read on its own with its headings, then the layouts are
-    unioned by name; columns a layout lacks are NULL.  Headings are trimmed
-    and turned into snake case (or renamed through ``renames``); values are
-    cast to ``schema``.  Adds ``source_file``, the file's name, and each of
-    ``path_columns`` (name to type) from a ``<name>=<value>`` folder above
-    the file; a ``source_file`` folder, where present, names the export.
+    columns across files with different heading orders.  All files are read
+    in one scan by position, and each row takes its fields from where its
+    file's header line names them.  Only the distinct header lines (a few,
+    however many files) reach the driver.  Headings are trimmed and turned
+    into snake case (or renamed through ``renames``); columns a file lacks
+    are NULL; values are cast to ``schema``.
+
+    Files without all ``required`` columns are left out whole
+    (:func:`skipped_exports` lists them).  With ``literal`` every text comes
+    back as written: line breaks inside quotes are kept, an unquoted empty
+    field is NULL and a quoted one empty text; a file is then read by one task.
+
+    Adds ``source_file``, the file's name, and each of ``path_columns`` (name
+    to type) from a ``<name>=<value>`` folder above the file; a
+    ``source_file`` folder, where present, names the export.
     """
     headers = file_headers(spark, root)
-    layouts = (headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
-               .collect())
-    parts = []
-    for row in layouts:
-        names = [h.strip() for h in next(csv.reader([row["header"]]))]
-        cols = [(renames or {}).get(h, snake_case(h)) for h in names]
-        df = (spark.read.option("header", True).option("escape", '"')
-              .schema(", ".join(f"`_c{i}` string" for i in range(len(names))))
-              .csv(row["files"]))
-        path = F.col("_metadata.file_path")
-        name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
-        df = df.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(cols)],
-                       *[path_value(path, c).try_cast(t).alias(c)
-                         for c, t in (path_columns or {}).items()],
-                       F.coalesce(path_value(path, "source_file"), name).alias("source_file"))
-        parts.append(df)
-    if not parts:
+    found = headers.groupBy("header").count().collect()
+    if not found:
         raise ValueError(f"no CSV exports under {root}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    for c in schema:
-        if c not in out.columns:
-            out = out.withColumn(c, F.lit(None))
-    return out.select(*[F.col(c).try_cast(t).alias(c) for c, t in schema.items()],
-                      *(path_columns or {}), "source_file")
+    layouts = {r["header"]: _columns_of(r["header"], renames) for r in found}
+    taken = [h for h, columns in layouts.items() if all(c in columns for c in required)]
+    files = headers.select("file_path", map_lookup({h: i for i, h in enumerate(taken)}, F.col("header"), "int")
+                           .alias("layout")).where("layout IS NOT NULL")
+    if sum(r["count"] for r in found) <= MAX_BROADCAST_ROWS:
+        files = F.broadcast(files)
+
+    width = max([1, *[1 + max(columns.values(), default=0) for columns in layouts.values()]])
+    reader = spark.read.options(header=True, escape='"', recursiveFileLookup=True, pathGlobFilter="*.csv")
+    if literal:
+        reader = reader.options(multiLine=True, nullValue="\u0000")
+    rows = reader.schema(", ".join(f"`_c{i}` string" for i in range(width))).csv(root).select(
+        "*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"))
+
+    def field(name: str) -> Column:
+        at: dict[int, list[int]] = {}
+        for i, header in enumerate(taken):
+            if name in layouts[header]:
+                at.setdefault(layouts[header][name], []).append(i)
+        return F.coalesce(F.lit(None).cast("string"),
+                          *[F.when(F.col("layout").isin(of), F.col(f"_c{position}")) for position, of in at.items()])
+
+    path = F.col("file_path")
+    name = F.url_decode(F.regexp_replace("file_name", r"\+", "%2B"))
+    return rows.join(files, "file_path").select(
+        *[field(c).try_cast(t).alias(c) for c, t in schema.items()],
+        *[path_value(path, c).try_cast(t).alias(c) for c, t in (path_columns or {}).items()],
+        F.coalesce(path_value(path, "source_file"), name).alias("source_file"))
 
 
 def scan_positional_csv(spark: SparkSession, root: str, schema: str) -> DataFrame:

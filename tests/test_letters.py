@@ -49,6 +49,19 @@ def test_group_report_by_hand(spark):
     assert got == sorted(want)
 
 
+def test_letters_for_every_household(spark):
+    # Names and addresses are made up for the test.
+    scores = spark.sql("SELECT 1L sitting_id, 7L school_id, u username, TIMESTAMP_NTZ '2024-11-05 09:00:00' time, "
+                       "'Maths' test, 'High' category FROM VALUES ('A1'), ('A2') AS t(u)")
+    students = spark.sql("SELECT 7L school_id, u student_code, 'Ka' preferred_name, 'lee' last_name, 8 year_level "
+                         "FROM VALUES ('A1'), ('A2'), ('A3') AS t(u)")
+    households = spark.sql("SELECT 7L school_id, 'A1' student_code, h household_title, NULL adult_email "
+                           "FROM VALUES ('Ms Lee'), ('Mr Ode') AS t(h)")
+    got = let.parent_letter_table(scores, students, "2024-12-31", households).collect()
+    assert sorted((r["username"], r["household_title"] or "") for r in got) == [
+        ("A1", "Mr Ode"), ("A1", "Ms Lee"), ("A2", "")]
+
+
 def test_parent_letters_by_hand(spark):
     folder = data_dir("sf0.01")
     t = Tables(spark, folder)

@@ -5,7 +5,7 @@ import os
 import zipfile
 
 from rollcall.sources.exports import (read_pages, scan_csv_exports, scan_json_records,
-                                      scan_pipe_reports, scan_positional_csv)
+                                      scan_pipe_reports, scan_positional_csv, skipped_exports)
 from rollcall.sources.workbooks import scan_archive_members, scan_workbook_cells
 
 
@@ -32,6 +32,20 @@ def test_csv_exports_align_by_heading(spark, tmp_path):
     ])
 
 
+def test_csv_exports_skip_files_and_keep_texts(spark, tmp_path):
+    root = str(tmp_path / "mixed")
+    _write(f"{root}/a b.csv", 'Name,Result\n" Ann ","NA"\n"Bo ""B"", x","two\nlines\\"\n,""\n')
+    _write(f"{root}/c+d.csv", "Result,Extra,Name\nnull,1,Cy\n")
+    _write(f"{root}/other.csv", "Name,Mark\nDee,5\n")
+    wanted = {"name": "string", "result": "string"}
+    df = scan_csv_exports(spark, root, wanted, required=list(wanted), literal=True)
+    assert {tuple(r) for r in df.collect()} == {
+        (" Ann ", "NA", "a b.csv"), ('Bo "B", x', "two\nlines\\", "a b.csv"), (None, "", "a b.csv"),
+        ("Cy", "null", "c+d.csv")}
+    skipped = skipped_exports(spark, root, list(wanted)).collect()
+    assert [(os.path.basename(r["file_path"]), r["missing"]) for r in skipped] == [("other.csv", "result")]
+
+
 def test_positional_csv_takes_folders(spark, tmp_path):
     root = str(tmp_path / "halfdays")
     _write(f"{root}/school_id=3/source_file=HalfDay 2023 T1.csv/part-0.csv",

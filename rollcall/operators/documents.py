@@ -38,6 +38,11 @@ LOGIN_LABELS = ("Class", "Name", "Username", "Password")
 LOGIN_INSTRUCTIONS = "Sign in with the username and password above, then choose a new password."
 
 
+# Entities of the portal's pages; the ampersand comes last, so nothing is decoded twice.
+ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
+            ("&amp;", "&"))
+
+
 def xml_island(body: Column) -> Column:
     """The page's XML data island; the candidate-number attribute is read under either spelling."""
     island = F.trim(F.regexp_extract(body, XML_ISLAND, 1))
@@ -126,9 +131,17 @@ def moderation_points(pages: DataFrame, max_score: Column) -> DataFrame:
             .drop("x", "y", "body"))
 
 
+def _page_text(html: Column) -> Column:
+    """What a reader sees of a piece of a page: no tags, entities as characters, no outer spaces."""
+    text = F.regexp_replace(html, r"<[^>]*>", "")
+    for entity, character in ENTITIES:
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def _cells(row: Column) -> Column:
     cells = F.regexp_extract_all(row, F.lit(r"(?s)<t[dh][^>]*>(.*?)</t[dh]>"), 1)
-    return F.transform(cells, lambda c: F.trim(F.regexp_replace(c, r"<[^>]*>", "")))
+    return F.transform(cells, _page_text)
 
 
 def _rows(html: Column) -> Column:
@@ -136,8 +149,12 @@ def _rows(html: Column) -> Column:
 
 
 def predicted_scores_from_html(pages: DataFrame) -> DataFrame:
-    """Predicted and achieved scores: every six-cell row of a results page, subject from its heading."""
-    subject = F.trim(F.regexp_extract("body", r"(?s)<h2[^>]*>(.*?)</h2>", 1))
+    """Predicted and achieved scores: every six-cell row of a results page.
+
+    The subject stands before the words 'Student Results by Study' in the page's title.
+    """
+    title = F.regexp_extract("body", r">([^<>]+):(?:&nbsp;|\s)*Student Results by Study", 1)
+    subject = _page_text(title)
     rows = pages.select("path", subject.alias("subject"), F.explode(_rows(F.col("body"))).alias("r"))
     six = rows.where((F.size("r") == 6) & (F.get("r", 4).rlike(r"^[0-9.]+$")))
     return six.select("path", "subject", F.get("r", 0).alias("surname"),
@@ -150,7 +167,8 @@ def predicted_scores_from_html(pages: DataFrame) -> DataFrame:
 def ranked_scores_from_html(pages: DataFrame) -> DataFrame:
     """Ranked graded-assessment scores from the first table of a score page.
 
-    Rows 0-2 give year, subject and assessment; row 5 is the heading row,
+    Rows 0-2 hold the year, the unit ('Unit: EN014 - ENGLISH 4', subject
+    ENGLISH) and the assessment behind its label; row 5 is the heading row,
     whose score heading reads 'Total GA Score / n'; data starts at row 7.
     Four columns are kept (rank, student number, name, score); 'NA' scores
     are dropped and the rest divided by n.
@@ -160,9 +178,9 @@ def ranked_scores_from_html(pages: DataFrame) -> DataFrame:
     header = F.get("t", 5)
     total = F.regexp_extract(F.array_join(header, "|"), r"Total GA Score / ([0-9.]+)", 1)
     data = F.slice("t", 8, 1 << 20)
-    rows = t.select("path", F.get(F.get("t", 0), 0).alias("year"),
-                    F.get(F.get("t", 1), 0).alias("subject"),
-                    F.get(F.get("t", 2), 0).alias("assessment"),
+    rows = t.select("path", F.regexp_extract(F.get(F.get("t", 0), 0), "[0-9]{4}", 0).try_cast("int").alias("year"),
+                    F.regexp_extract(F.get(F.get("t", 1), 0), r"- (.+) [34]$", 1).alias("subject"),
+                    F.regexp_extract(F.get(F.get("t", 2), 0), r"^[^:]*:\s*(.+)$", 1).alias("assessment"),
                     total.try_cast("double").alias("total"), F.explode(data).alias("r"))
     kept = rows.where(F.get("r", 3).isNotNull() & (F.get("r", 3) != "NA"))
     return kept.select("path", "year", "subject", "assessment",

@@ -84,14 +84,16 @@ def _expanded(sittings: DataFrame, items: DataFrame, start: str, end: str,
 
     The catalogue is bounded by the tests on offer, so the planner
     broadcasts it; each sitting's response to a question is read from its
-    own response array, with no shuffle.
+    own responses, marked once for each sitting, with no shuffle.
     """
     s = spread(sittings_in_range(sittings, start, end, tz).select(
-        "sitting_id", "form_id", "scale_score", "responses"))
+        "sitting_id", "form_id", "scale_score", "responses")).select(
+        "sitting_id", "form_id", "scale_score", F.col("responses.question").alias("answered"),
+        F.transform("responses", lambda r: response_mark(r["outcome"], r["answer"])).alias("marks"))
     q = items.select("form_id", F.col("position").alias("question"), "difficulty")
     rows = s.join(q, "form_id", "inner")
-    hit = F.get(F.filter("responses", lambda r: r["question"] == F.col("question")), 0)
-    return rows.withColumn("response", response_mark(hit["outcome"], hit["answer"])).drop("responses")
+    place = F.array_position("answered", F.col("question")).cast("int") - 1
+    return rows.withColumn("response", F.get("marks", place)).drop("answered", "marks")
 
 
 def _bounded_params(params: DataFrame, items: DataFrame) -> DataFrame:

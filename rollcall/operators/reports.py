@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.lookups import map_lookup
+from rollcall.functions.lookups import MAX_BROADCAST_ROWS, map_lookup
 from rollcall.functions.numeric import exact_units, mean_of_units
 from rollcall.functions.ranking import spread
 from rollcall.functions.text import base_name, year_in_name
@@ -198,21 +198,32 @@ def learning_task_results(tasks: DataFrame, enrolments_typed: DataFrame,
                          F.col("score").alias("result_score"), "type")
 
 
+def _with_period(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Adds ``time``, the reporting date of each row's file; rows of files without a year go.
+
+    Many rows share few file names, so each name is dated once and joined
+    back.  With more names than a broadcast may hold, each row dates its own.
+    """
+    names = files.select("source_file").distinct()
+    if names.limit(MAX_BROADCAST_ROWS + 1).count() > MAX_BROADCAST_ROWS:
+        return rows.withColumn("time", reporting_period("source_file")).where("time IS NOT NULL")
+    dated = names.withColumn("time", reporting_period("source_file")).where("time IS NOT NULL")
+    return rows.join(F.broadcast(dated), "source_file")
+
+
 def semester_report_results(reports: DataFrame, classes_typed: DataFrame,
                             rules: Sequence[Rule] = REPORT_RULES,
                             replacements: Mapping[str, Mapping[str, str]] = REPLACEMENTS) -> DataFrame:
     """Semester-report grades in the results layout.
 
-    The reporting date comes from the file name as an expression (no join);
-    files without a year are left out.  Rows are spread over the cores first
+    The reporting date comes from the file name; files without a year are
+    left out.  Rows are spread over the cores first
     when the scan yields fewer partitions than cores (a few large files).  Routed rows are standardised and
     scored, then joined to the class of that code and calendar year.
     """
     scored = score_grades(standardise_values(route_by_rules(spread(reports), rules), replacements),
                           rules)
-    dated = (scored.withColumn("time", reporting_period("source_file"))
-             .where(F.col("time").isNotNull())
-             .withColumn("year", F.year("time")))
+    dated = _with_period(scored, reports).withColumn("year", F.year("time"))
     joined = dated.join(_class_details(classes_typed), ["school_id", "class_code", "year"], "left")
     return joined.select("school_id", "time", "learning_area", "subject", "class_code", "teacher",
                          "student_code", F.col("assessment_area").alias("result_name"),

@@ -75,14 +75,14 @@ def write_table(df: DataFrame, root: str, cluster_by: Sequence[str] = (),
     With ``cluster_by``, rows are range-partitioned and sorted on
     (partition columns, cluster columns): a very large school spreads over
     several tasks instead of landing in one, and each file holds a sorted
-    run.  Without it the write keeps the input's partitioning.  The count is
+    run; adaptive execution joins small ranges, so a small table has few files.
+    Without it the write keeps the input's partitioning.  The count is
     observed during the write, with no second pass over the data.
     """
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     if cluster_by:
         keys = list(partition_by) + list(cluster_by)
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+        df = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

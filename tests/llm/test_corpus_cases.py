@@ -151,6 +151,41 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_leaks_with_changed_or_cut_ends(spark):
+    rng = random.Random(9)
+    opening = words(rng, 8)  # shared by a third of the items
+    items = {i: ((opening + " " if i % 3 == 0 else "") + words(rng, rng.randrange(12, 50))).split(" ") for i in range(24)}
+    items[24] = ("a b c d e f " * 4).split()
+    texts = [" ".join(items[24][1:])]
+    for item in items.values():
+        for cut in range(1, len(item) // 4 + 2, 2):
+            around, new = words(rng, 30), words(rng, cut)
+            middle = rng.randrange(5, len(item) - 5)
+            texts += [f"{around} {' '.join(item[:-cut])} {new} {around}", f"{around} {new} {' '.join(item[cut:])} {around}",
+                      f"{around} {' '.join(item[:-cut])}", f"{' '.join(item[cut:])} {around}", " ".join(item[cut:-1]),
+                      f"{around} {' '.join(item[:middle])} {new} {' '.join(item[middle:])} {around}"]
+    held = {i: set(zip(*(item[k:] for k in range(5)))) for i, item in items.items()}
+    times = collections.Counter(s for shingles_ in held.values() for s in shingles_)
+    want = {}
+    for doc_id, text in enumerate(texts):
+        found = text.split(" ")
+        known = set(zip(*(found[k:] for k in range(5))))
+        for i, item in items.items():
+            for start in range(1 - len(item), len(found)) if known & held[i] else ():
+                window = found[max(start, 0):start + len(item)]
+                inside = set(zip(*(window[k:] for k in range(5))))
+                similarity = sum(1 / times[s] for s in inside & held[i]) / (
+                    sum(1 / times[s] for s in held[i]) + len(inside - held[i]))
+                if similarity >= 0.8 - 1e-9:
+                    best = (round(similarity, 9), -max(start, 0), len(window))
+                    want[doc_id, i] = max(want.get((doc_id, i), best), best)
+    rows = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    got = decontamination.find_leaks(frame(spark, list(enumerate(texts))), rows).collect()
+    assert len(want) > 200
+    assert {(r["doc_id"], r["item_id"]) for r in got} == set(want)
+    assert {(r["doc_id"], r["item_id"]): (round(r["similarity"], 9), -r["start_word"], r["n_words"]) for r in got} == want
+
+
 def test_token_files(spark, corpus):
     got = tokens.read_token_files(tokens.write_token_files(
         clashing(frame(spark, corpus)), common.new_folder(spark, "tokens"), tokens.tokenizer_path()))

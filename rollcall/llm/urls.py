@@ -1,9 +1,10 @@
 """URL filtering by host and path rules, with decisions carried across aliases.
 
-A page often has several addresses: a redirect leads to it, or it names a
-canonical address.  A block rule that knows one of them should hold for all.
-Addresses are nodes, redirects and canonical links are edges, and each
-connected component shares one decision.  Precedence, strongest first:
+A page often has several addresses: a redirect leads to it, it names a
+canonical address, or its address is spelled in several ways.  A block rule that
+knows one of them should hold for all.  Addresses are nodes, redirects,
+canonical links and spellings are edges, and each connected component shares one
+decision.  Precedence, strongest first:
 
 1. the rule that fits the page's own address (the longest one wins);
 2. an allow rule on any alias;
@@ -87,6 +88,21 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return told.where("to <> '' AND a IS NOT NULL").select("a", _without_fragment(target).alias("b"))
 
 
+def spelling_links(addresses: DataFrame) -> DataFrame:
+    """``a, b``: each address of a column ``a`` and the smallest one that leads to the same page.
+
+    Sites redirect between http and https and to or from a closing slash; the
+    case of the host, its standard port and ``utm_`` parameters change nothing.
+    """
+    a = F.col("a")
+    query = F.regexp_replace(F.regexp_extract(a, r"(?s)^[^?]*(\?.*)$", 1), r"(?<=[?&])utm_[^&]*(?:&|$)", "")
+    page = F.struct(F.regexp_replace(host_of(a), ":(?:80|443)?$", "").alias("host"),
+                    F.regexp_replace(path_of(a), "/$", "").alias("path"), F.regexp_replace(query, "[?&]$", "").alias("query"))
+    known = addresses.where(a.rlike("(?i)^https?://[^/?#]")).distinct().withColumn("page", page)
+    least = known.groupBy("page").agg(F.min("a").alias("b"))
+    return known.join(least, "page").where("a <> b").select("a", "b")
+
+
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirects: DataFrame | None = None,
                 id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id, host, path, rule, verdict, component`` for every page.
@@ -99,7 +115,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], redirec
     if redirects is not None:
         links = links.unionByName(redirects.select(_without_fragment(F.col("from_url")).alias("a"),
                                                    _without_fragment(F.col("to_url")).alias("b")))
-    aliases = connected_components(links)
+    addresses = pages.select(_without_fragment(F.col(url_col)).alias("a")).unionByName(
+        links.select(F.explode(F.array("a", "b")).alias("a")))
+    aliases = connected_components(links.unionByName(spelling_links(addresses)))
     by_rule = matching_rule(host_of(F.col("node")), path_of(F.col("node")), rules)["action"]
     shared = (aliases.withColumn("action", by_rule).groupBy("component")
               .agg(F.min("action").alias("shared")))  # 'allow' sorts before 'block'

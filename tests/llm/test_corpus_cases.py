@@ -316,6 +316,20 @@ def test_url_verdicts(spark):
     assert allowed == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow", 6: "allow", 7: "allow", 8: "allow"}
 
 
+def test_url_verdicts_hold_for_all_spellings(spark):
+    pages = [(1, "http://a.io/x/"), (2, "https://A.io:443/x?utm_source=feed#top"), (3, "https://a.io/x?page=2"),
+             (4, "https://a.io/x?utm_source=feed&page=2"), (5, "http://b.io/en"), (6, "https://b.io/en/"), (7, "http://b.io/de"),
+             (8, None), (9, "no url")]
+    df = spark.createDataFrame([(*p, "") for p in pages], "page_id long, url string, html string")
+    moved = spark.createDataFrame([("https://a.io/x", "https://bad.org/"), ("http://a.io/x?page=2", "https://bad.org/2")],
+                                  "from_url string, to_url string")
+    rules = [("bad.org", "/2", "allow"), ("bad.org", "/", "block"), ("b.io", "/en/", "block")]
+    got = {r["page_id"]: (r["verdict"], r["component"]) for r in urls.judge_pages(df, rules, moved).collect()}
+    assert {i: v for i, (v, _) in got.items()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "block",
+                                                   7: "allow", 8: "allow", 9: "allow"}
+    assert got[3][1] == got[4][1] == "http://a.io/x?page=2" and got[7][1] is got[8][1] is got[9][1] is None
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (None, 3)]
     got = {r["node"]: r["component"] for r in common.connected_components(

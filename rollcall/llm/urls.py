@@ -69,6 +69,17 @@ def _without_fragment(url: Column) -> Column:
     return F.regexp_replace(url, r"(?s)#.*$", "")
 
 
+def _without_entities(text: Column) -> Column:
+    """HTML text with ``&amp;`` and numbered ASCII characters as the characters they stand for."""
+    def decoded(piece: Column) -> Column:
+        code = F.coalesce(F.when(piece.rlike("^&(?:amp|AMP);"), 38),
+                          F.regexp_extract(piece, "^&#0*([0-9]{1,3});", 1).try_cast("int"),
+                          F.conv(F.regexp_extract(piece, "^&#[xX]0*([0-9a-fA-F]{1,2});", 1), 16, 10).try_cast("int"))
+        return F.when(code.between(33, 126), F.concat(F.char(code), F.regexp_replace(piece, "^&[^;]*;", ""))).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``a, b``: each page's address and the one it names as canonical or refreshes to.
 
@@ -79,6 +90,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     told = pages.where(html.rlike("(?i)canonical|refresh")).select(
         url.alias("a"), F.explode(F.array(F.regexp_extract(html, _CANONICAL, 1),
                                           F.regexp_extract(html, _REFRESH, 1))).alias("to"))
+    told = told.withColumn("to", _without_entities(F.col("to")))
     site = F.regexp_extract("a", r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract("a", r"(?s)^(.*?://[^/?#]*(?:[^?#]*/)?)", 1)
     target = (F.when(F.col("to").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), F.col("to"))

@@ -330,6 +330,17 @@ def test_url_verdicts_hold_for_all_spellings(spark):
     assert got[3][1] == got[4][1] == "http://a.io/x?page=2" and got[7][1] is got[8][1] is got[9][1] is None
 
 
+def test_links_with_entities(spark):
+    targets = ["https://bad.org/x?a=1&amp;b=2", "https://bad.org/x?a=1&#38;b=2#top", "https:&#x2F;&#47;bad.org/x?a&#x3d;1&#x26;b=2",
+               "https://bad.org/x?a=1&b=2", "https://bad.org/x?a=1&amp;amp;b=2"]
+    pages = [(i, f"http://m.io/{i}", f'<link rel="canonical" href="{to}">') for i, to in enumerate(targets)]
+    pages.append((9, "http://m.io/9", '<meta http-equiv="refresh" content="0; url=/x?a=1&amp;b=2">'))
+    got = {r["a"][-1]: r["b"] for r in urls.page_links(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{str(i): "https://bad.org/x?a=1&b=2" for i in range(4)}, "4": "https://bad.org/x?a=1&amp;b=2",
+                   "9": "http://m.io/x?a=1&b=2"}
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (500, 500), (None, 3)]
     got = {r["node"]: r["component"] for r in common.connected_components(

@@ -7,10 +7,11 @@ longer one are excluded.  A context that was followed by ``d`` different bytes
 in ``n`` places gives a byte seen ``m`` times ``(2m - 1) / 2n`` and the escape
 ``d / 2n``; below the empty context all bytes left are equally likely.
 
-The context trie holds the counts of the whole training text.  Its levels are
-tables of (context, byte) rows, one for each context length, so it may be larger
-than any machine's memory.  Blocks of documents ask for the few contexts that
-they hold, each once, and get their logarithms back.
+The context trie holds the counts of the whole training text.  It is cut into
+subtrees by the three nearest bytes, and each task evaluates a few of them; only
+the counts of contexts of up to two bytes, at most 2**24 numbers, are sent to
+all.  Blocks of documents ask for the contexts and words that they hold, each
+once, and get their logarithms back.
 
 Texts are read as tokens: words in lower case (A to Z), then one end.  The model
 predicts the words' bytes with one space between words and a line end after the
@@ -26,23 +27,26 @@ empty table gives an empty result.
 
 from __future__ import annotations
 
-import uuid
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.common import id_and_text, table, written
 from rollcall.llm.hashing import SPACE, word_hashes
 
 #: Bytes of context, bytes of text that share one request, and bytes handled at a time.
-ORDER, BLOCK_BYTES, CHUNK_BYTES = 5, 32_000_000, 1_000_000
+ORDER, BLOCK_BYTES, CHUNK_BYTES = 5, 48_000_000, 1_000_000
+#: Context keys that one task evaluates, and the longest contexts whose counts all tasks hold.
+TRIE_KEYS, SHORT = 1_000_000, 2
 _END, _SPACE, _SYMBOLS = 10, 32, 256
-#: The token that ends a text, among the word hashes.
-END_TOKEN = np.uint64(0)
-_BLOCK = "block string, doc_id long, learned boolean, text string, is_word boolean, key long, n long"
+#: Tokens have negative keys, contexts others; this one ends a text.
+END_TOKEN = -1
+_BLOCK = "block long, doc_id long, learned boolean, text string, key long, n long"
 
 
 def _token_bytes(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -69,10 +73,10 @@ def _token_bytes(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray
     keys = stream[order:].copy()
     for back in range(1, order + 1):
         keys |= stream[order - back:len(stream) - back] << np.uint64(8 * (order + 1 - back))
-    tokens = np.ones(n_words.sum() + len(texts), np.uint64)
+    tokens = np.zeros(n_words.sum() + len(texts), np.int64)
     tokens[np.cumsum(n_words + 1) - 1] = END_TOKEN
-    tokens[tokens != END_TOKEN] = np.maximum(word_hashes(data.tobytes()), np.uint64(1))
-    return keys[place - order].view(np.int64), tokens.view(np.int64), sizes, n_words + 1
+    tokens[tokens == 0] = np.minimum((word_hashes(data.tobytes()) | np.uint64(1 << 63)).view(np.int64), END_TOKEN - 1)
+    return keys[place - order].view(np.int64), tokens, sizes, n_words + 1
 
 
 def _chunks(rows: Iterator[tuple], size: int) -> Iterator[list[tuple]]:
@@ -96,109 +100,134 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return keys[firsts], np.add.reduceat(counts, firsts) if len(keys) else counts
 
 
-def _requests(order: int, block_bytes: int):
-    """A task that passes texts on in blocks and counts what each block holds."""
+def _requests(order: int):
+    """A task that passes its texts on as one block and counts what the block holds."""
     names = [c.split()[0] for c in _BLOCK.split(", ")]
-    types = [pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.bool_(), pa.int64(), pa.int64()]
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.int64()]
 
-    def batch_of(block: str, size: int, **columns) -> pa.RecordBatch:
+    def batch_of(size: int, **columns) -> pa.RecordBatch:
+        block = np.full(size, TaskContext.get().partitionId())
         return pa.RecordBatch.from_arrays(
-            [pa.array([block] * size) if n == "block" else pa.array(columns[n], t) if n in columns else pa.nulls(size, t)
-             for n, t in zip(names, types)], names)
-
-    def counted(block: str, found: dict[bool, list]) -> Iterator[pa.RecordBatch]:
-        for is_word, parts in found.items():
-            keys, counts = _summed(*zip(*parts))
-            yield batch_of(block, len(keys), is_word=[is_word] * len(keys), key=keys, n=counts)
+            [pa.array(columns[n], t) if n in columns else pa.nulls(size, t) for n, t in zip(names, types)], names
+        ).set_column(0, "block", pa.array(block, pa.int64()))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((i, learned, text.as_py()) for b in batches
                 for i, learned, text in zip(b["doc_id"].to_pylist(), b["learned"].to_pylist(), b["text"]))
-        block, held, found = uuid.uuid4().hex, 0, {False: [], True: []}
+        found = []
         for chunk in _chunks(rows, CHUNK_BYTES):
             ids, learned, texts = zip(*chunk)
-            yield batch_of(block, len(ids), doc_id=ids, learned=learned, text=texts)
+            yield batch_of(len(ids), doc_id=ids, learned=learned, text=texts)
             keys, tokens, n_bytes, n_tokens = _token_bytes([t.encode() for t in texts], order)
-            for is_word, values, sizes in ((False, keys, n_bytes), (True, tokens, n_tokens)):
-                counts_here = np.repeat(learned, sizes)
-                for values_here, weight in ((values[counts_here], 1), (values[~counts_here], 0)):
-                    distinct, times = np.unique(values_here, return_counts=True)
-                    found[is_word].append((distinct, times * weight))
-                if len(found[is_word]) > 8:
-                    found[is_word] = [_summed(*zip(*found[is_word]))]
-            held += sum(map(len, texts))
-            if held >= block_bytes:
-                yield from counted(block, found)
-                block, held, found = uuid.uuid4().hex, 0, {False: [], True: []}
-        if held or found[True]:
-            yield from counted(block, found)
+            for values, sizes in ((keys, n_bytes), (tokens, n_tokens)):
+                counted = np.repeat(learned, sizes)
+                for part, weight in ((values[counted], 1), (values[~counted], 0)):
+                    distinct, times = np.unique(part, return_counts=True)
+                    found.append((distinct, times * weight))
+            if len(found) > 32:
+                found = [_summed(*zip(*found))]
+        if found:
+            keys, counts = _summed(*zip(*found))
+            for start in range(0, len(keys), 100_000):
+                part = slice(start, start + 100_000)
+                yield batch_of(len(keys[part]), key=keys[part], n=counts[part])
 
     return task
 
 
-def context_trie(grams: DataFrame, order: int = ORDER) -> DataFrame:
+def _shortened(keys: np.ndarray, size: int, order: int) -> np.ndarray:
+    """Keys with the nearest ``size`` bytes of their contexts."""
+    farther = ((1 << 8 * (order - size)) - 1) << 8
+    return keys & ~farther
+
+
+def trie_chances(keys: np.ndarray, counts: np.ndarray, short: list[tuple[np.ndarray, np.ndarray]], order: int) -> np.ndarray:
+    """The probability of each key's byte in its context.
+
+    ``keys`` holds whole subtrees.  ``short`` has the keys and counts of the
+    levels nearest the root, beginning with the empty context.
+    """
+    def places(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(values, wanted), max(len(values) - 1, 0))
+        return at, values[at] == wanted if len(values) else np.zeros(len(wanted), bool)
+
+    def looked_up(values: np.ndarray, at: np.ndarray, known: np.ndarray) -> np.ndarray:
+        return np.where(known, values[at] if len(values) else 0.0, 0.0)
+
+    learned = counts > 0
+    chance, passed, weight_before, level_before = np.full(len(keys), 1 / _SYMBOLS), None, None, None
+    for size in range(order + 1):
+        nodes, times = short[size] if size < len(short) else _summed(
+            [_shortened(keys[learned], size, order)], [counts[learned]])
+        weights = 2.0 * times - 1
+        contexts, of = np.unique(nodes & ~(_SYMBOLS - 1), return_inverse=True)
+        total, different = np.bincount(of, weights, len(contexts)), np.bincount(of, minlength=len(contexts))
+        own = _shortened(keys, size, order)
+        weight = looked_up(weights, *places(nodes, own))
+        context, seen = places(contexts, own & ~(_SYMBOLS - 1))
+        if size == 0:
+            passed = np.full(len(keys), 1 / max(_SYMBOLS - len(nodes), 1))
+        elif len(contexts):
+            # What is left of the shorter context without the bytes that this one knows.
+            nodes_before, weights_before, contexts_before, total_before, different_before = level_before
+            shorter = np.searchsorted(contexts_before, _shortened(contexts, size - 1, order))
+            known = np.bincount(of, weights_before[np.searchsorted(nodes_before, _shortened(nodes, size - 1, order))])
+            more = different_before[shorter] - different
+            left = np.maximum(total_before[shorter] - known + more, 1)
+            escaped = np.where(more > 0, more / left, 1.0)
+            further = np.where(weight_before > 0, weight_before / left[context], escaped[context] * passed)
+            passed = np.where(seen, further, passed)
+        all_weight = np.maximum(looked_up(total + different, context, seen), 1)
+        here = np.where(weight > 0, weight / all_weight, looked_up(different, context, seen) / all_weight * passed)
+        chance = np.where(seen, here, chance)
+        weight_before, level_before = weight, (nodes, weights, contexts, total, different)
+    return chance
+
+
+def context_trie(grams: DataFrame, order: int = ORDER, trie_keys: int = TRIE_KEYS) -> DataFrame:
     """``key, log10_p`` for every (context, byte) key, given ``key`` and its training count ``n``.
 
-    Keys with the count 0 are only asked for.  Each level of the trie drops
-    the farthest byte of the one before.  For a byte that a context lacks,
-    ``passed`` is its probability after the escape, ``log10_p`` that as seen
-    from the context itself.
+    A key holds the byte in its lowest place and the context above it, the
+    nearest byte highest.  Keys with the count 0 are only asked for.
+    """
+    size = min(SHORT, order)
+    nearest = F.col("key").bitwiseAND(~(((1 << 8 * (order - size)) - 1) << 8))
+    rows = grams.where("n > 0").groupBy(nearest.alias("key")).agg(F.sum("n").alias("n")).toArrow()  # at most 2**24 rows
+    held = _summed([rows["key"].to_numpy()], [rows["n"].to_numpy()])
+    short = [_summed([_shortened(held[0], k, order)], [held[1]]) for k in range(size + 1)]
+    shared = grams.sparkSession.sparkContext.broadcast(short)
+
+    def evaluated(subtrees: pa.Table) -> pa.Table:
+        keys = subtrees["key"].to_numpy()
+        chance = trie_chances(keys, subtrees["n"].to_numpy(), shared.value, order)
+        return pa.table({"key": keys, "log10_p": np.log10(chance)})
+
+    n_tasks = max(1, -(-grams.count() // trie_keys))
+    subtree = F.shiftright("key", max(8 * (order - SHORT), 8))
+    return grams.groupBy(F.pmod(F.xxhash64(subtree), F.lit(n_tasks)).alias("subtrees")).applyInArrow(
+        evaluated, "key long, log10_p double")
+
+
+def _scored(order: int, unknown: float):
+    """The sums over each text of one block, given the answers to the block's requests.
+
+    Tokens of a value below ``unknown`` are not in the training texts.
     """
-    symbol, context = F.col("key").bitwiseAND(_SYMBOLS - 1), F.shiftright("key", 8)
-    levels = [grams.select(context.alias("context"), symbol.alias("symbol"), "n")]
-    for _ in range(order):
-        levels.append(levels[-1].groupBy(F.shiftright("context", 8).alias("context"), "symbol").agg(F.sum("n").alias("n")))
-
-    same = Window.partitionBy("context")
-    seen = F.col("n") > 0
-
-    def weighed(level: DataFrame) -> DataFrame:
-        return level.withColumn("n", F.greatest(2 * F.col("n") - 1, F.lit(0)))
-
-    def counted(level: DataFrame) -> DataFrame:
-        return level.withColumn("total", F.sum("n").over(same)).withColumn("different", F.count_if(seen).over(same))
-
-    def predicted(level: DataFrame, passed: Column, shorter: Column) -> DataFrame:
-        total = F.col("total") + F.col("different")
-        p = F.when(F.col("total") == 0, shorter).when(seen, F.try_divide("n", total)).otherwise(
-            F.try_divide("different", total) * F.col("passed"))
-        return level.withColumn("passed", passed).withColumn("p", p)
-
-    model = predicted(counted(weighed(levels[-1])), F.try_divide(F.lit(1.0), _SYMBOLS - F.col("different")), F.col("passed"))
-    for level in reversed(levels[:-1]):
-        lower = model.select(F.col("context").alias("shorter"), "symbol", *[F.col(c).alias(f"lower_{c}") for c in (
-            "n", "total", "different", "passed", "p")])
-        joined = counted(weighed(level).withColumn("shorter", F.shiftright("context", 8)).join(lower, ["shorter", "symbol"]))
-        # What is left of the shorter context without the bytes that this one knows.
-        more = F.col("lower_different") - F.col("different")
-        left = F.col("lower_total") - F.sum(F.when(seen, F.col("lower_n")).otherwise(0)).over(same) + more
-        joined = joined.withColumn("more", more).withColumn("left", left)
-        passed = F.when(F.col("lower_n") > 0, F.try_divide("lower_n", "left")).when(
-            F.col("left") > 0, F.try_divide("more", "left") * F.col("lower_passed")).otherwise(F.col("lower_passed"))
-        model = predicted(joined, passed, F.col("lower_p")).select(
-            "context", "symbol", "n", "total", "different", "passed", "p")
-    return model.select((F.shiftleft("context", 8) + F.col("symbol")).alias("key"), F.log10("p").alias("log10_p"))
-
-
-def _scored(order: int):
-    """The sums over each text of one block, given the answers to the block's requests."""
     def task(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        known, of_words = {}, answers["is_word"].to_numpy()
-        for is_word in (False, True):
-            own = answers.filter(pa.array(of_words == is_word)).sort_by("key")
-            known[is_word] = own["key"].to_numpy(), own["value"].to_numpy(), own["count"].to_numpy()
+        answers = answers.sort_by("key")
+        asked, values = answers["key"].to_numpy(), answers["value"].to_numpy()
         out = []
         rows = ((i, text.as_py()) for i, text in zip(docs["doc_id"].to_pylist(), docs["text"]))
         for chunk in _chunks(rows, CHUNK_BYTES):
             ids, texts = zip(*chunk)
             keys, tokens, n_bytes, n_tokens = _token_bytes([t.encode() for t in texts], order)
-            at = np.searchsorted(known[False][0], keys)
-            score = np.add.reduceat(known[False][1][at], np.cumsum(n_bytes) - n_bytes)
-            at, firsts = np.searchsorted(known[True][0], tokens), np.cumsum(n_tokens) - n_tokens
+            first_token = np.cumsum(n_tokens) - n_tokens
+            base = values[np.searchsorted(asked, tokens)]
             out.append(pa.table({
                 "doc_id": pa.array(ids, pa.int64()), "n_tokens": n_tokens.astype(np.int64),
-                "n_known": np.add.reduceat((known[True][2][at] > 0).astype(np.int64), firsts),
-                "base_score": np.add.reduceat(known[True][1][at], firsts), "score": score}))
+                "n_known": np.add.reduceat((base > unknown).astype(np.int64), first_token),
+                "base_score": np.add.reduceat(base, first_token),
+                "score": np.add.reduceat(values[np.searchsorted(asked, keys)], np.cumsum(n_bytes) - n_bytes)}))
         return pa.concat_tables(out)
 
     return task
@@ -214,19 +243,20 @@ def score_texts(docs: DataFrame, learned: Column | None = None, order: int = ORD
     """
     texts = id_and_text(docs, id_col, text_col).withColumn(
         "learned", F.coalesce(F.lit(True) if learned is None else learned, F.lit(False)))
-    blocks = written(texts.select("doc_id", "learned", "text").mapInArrow(_requests(order, block_bytes), _BLOCK), "blocks")
-    asked = blocks.where("key IS NOT NULL").select("block", "is_word", "key", "n")
-    words = written(asked.where("is_word").groupBy("key").agg(F.sum("n").alias("n")), "words")
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = written(texts.select("doc_id", "learned", "text").coalesce(max(1, -(-n_bytes // block_bytes)))
+                     .mapInArrow(_requests(order), _BLOCK), "blocks")
+    asked = blocks.where("key IS NOT NULL").select(F.col("block").alias("of_block"), "key", "n")
+    totals = written(asked.groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    words, grams = totals.where("key < 0"), totals.where("key >= 0")
     train_tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    grams = written(asked.where("NOT is_word").groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    base = F.log10((F.col("n") + 1) / (train_tokens + different + 1))
-    known = words.select(F.lit(True).alias("is_word"), "key", base.alias("value"), F.col("n").alias("count")).unionByName(
-        context_trie(grams, order).select(F.lit(False).alias("is_word"), "key", F.col("log10_p").alias("value"),
-                                          F.lit(0).cast("long").alias("count")))
-    answers = asked.select(F.col("block").alias("of_block"), "is_word", "key").join(known, ["is_word", "key"])
+    all_tokens = float(train_tokens + different + 1)
+    answers = words.select("key", F.log10((F.col("n") + 1) / all_tokens).alias("value")).unionByName(
+        context_trie(grams, order).withColumnRenamed("log10_p", "value"))
+    unknown = math.log10(1.5 / all_tokens)
     scored = (blocks.where("key IS NULL").select("block", "doc_id", "text").groupBy("block")
-              .cogroup(answers.groupBy("of_block"))
-              .applyInArrow(lambda d, a: _scored(order)(d, a),
+              .cogroup(asked.drop("n").join(answers, "key").groupBy("of_block"))
+              .applyInArrow(lambda d, a: _scored(order, unknown)(d, a),
                             "doc_id long, n_tokens long, n_known long, base_score double, score double"))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                          "base_score", "score")

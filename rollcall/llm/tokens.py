@@ -24,9 +24,11 @@ import functools
 import itertools
 import json
 import os
+import string
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,85 +46,94 @@ NULL_ID = np.iinfo("<i8").min
 READ_IDS = 20_000_000
 
 
+class _KnownWords(dict):
+    """Packed ids of the words met so far.
+
+    When ``limit`` words are held they become the old ones and a new table
+    begins.  Old words that occur again move over, so common words stay.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int):
+        super().__init__({"": b""})
+        self.encode, self.limit, self.old = encode, limit, {}
+
+    def __missing__(self, word: str) -> bytes:
+        packed = self.old.get(word)
+        if packed is None:
+            packed = self.encode(word)
+        if len(self) >= self.limit:
+            self.old = dict(self)
+            self.clear()
+            self[""] = b""
+        self[word] = packed
+        return packed
+
+
 class Encoder:
     """Whole texts to packed ids with a public vocabulary.
 
     Vocabularies that drop white space and mark word ends encode each word by
-    itself, so the ids of words already met are looked up; at most
-    ``cache_words`` are kept.  Other vocabularies encode text by text.
+    itself, so the ids of words already met are looked up.  Words of Latin
+    letters go straight to the vocabulary's merge rules, without the steps
+    that find words in a text.  Other vocabularies encode text by text.
     """
 
-    def __init__(self, path: str, cache_words: int = 600_000):
+    def __init__(self, path: str, cache_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 65_536 else "<u4")
+        self.dtype = np.dtype("<u2" if max(self.tokenizer.get_vocab(with_added_tokens=True).values()) < 65_536 else "<u4")
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
         self.by_word = bool(suffix) and self._ids(" a\nb ") == self._ids("a") + self._ids("b")
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        if self.by_word:
-            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.cache_words, self.cache = cache_words, {"": b""}
+        self.cache = _KnownWords(self._word, cache_words)
+        self.merged = self.tokenizer.model.tokenize
+        self.letters = {}
+        for letter in map(chr, range(ord("A"), ord("ɐ"))):
+            # Each letter as the merge rules see it, if it stays one whatever stands beside it.
+            if letter.isalpha() and self.by_word and self._seen_as(f"a{letter}a") == f"a{self._seen_as(letter)}a":
+                self.letters[ord(letter)] = self._seen_as(letter)
+        self.lowers = all(self.letters.get(ord(c)) == c.lower() for c in string.ascii_letters)
+        self.tail = functools.lru_cache(10_000)(self._tail)
+
+    def _tail(self, marks: str) -> bytes | None:
+        """The packed ids of punctuation after a letter, or None if the letter's ids depend on it."""
+        letter, both = self._packed("a"), self._packed("a" + marks)
+        return both[len(letter):] if both == letter + self._packed(marks) else None
+
+    def _seen_as(self, word: str) -> str | None:
+        """The word after the vocabulary's normalisation, or None if it is split."""
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))
+        return pieces[0][0] if len(pieces) == 1 else None
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Add words to the cache.
-
-        Words of Latin letters, bare or before one full stop or comma, are
-        encoded together in one string and told apart by their word ends.
-        """
-        if len(self.cache) + len(words) > self.cache_words:
-            self.cache = {"": b""}
-            words = words | {".", ","}
-        plain, other, stems = [], [], {}
-        for word in words:
-            stem = word[:-1] if word[-1] in ".," else word
-            if stem.isalpha() and max(stem) < "ɐ":
-                stems[word] = stem = stem.lower() if stem.isascii() else stem
-                if stem not in self.cache:
-                    plain.append(stem)
-            else:
-                other.append(word)
-        plain = list(dict.fromkeys(plain))
-        self.cache.update(zip(other, self._packed(other)))
-        if plain:
-            ids = np.array(self._ids(" ".join(plain)), self.dtype)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(plain):
-                size, packed = self.dtype.itemsize, ids.tobytes()
-                cuts = [0, *(ends * size).tolist()]
-                self.cache.update((w, packed[i:j]) for w, i, j in zip(plain, cuts, cuts[1:]))
-            else:  # a letter that the vocabulary's normaliser splits
-                self.cache.update(zip(plain, self._packed(plain)))
-        marks = {m: self._packed([m])[0] for m in ".,"}
-        self.cache.update((w, self.cache[s] + (marks[w[-1]] if w[-1] in ".," else b"")) for w, s in stems.items())
+    def _packed(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        tail = self.tail(word[len(stem):]) if len(stem) < len(word) else b""
+        if tail is None or not stem.isalpha():
+            return self._packed(word)
+        if self.lowers and stem.isascii():
+            stem = stem.lower()
+        elif self.letters.keys() >= set(map(ord, stem)):
+            stem = stem.translate(self.letters)
+        else:
+            return self._packed(word)
+        ids = [token.id for token in self.merged(stem)]
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes() + tail
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each text, without an end id."""
-        if not self.by_word:
-            for text in texts:
-                yield self._packed([text])[0]
-            return
         for text in texts:
-            # Parts of a very long text end at a space, so no word is cut.
-            packed = []
-            for words in _word_lists(text):
-                missing = set(words).difference(self.cache)
-                if missing:
-                    self._learn(missing)
-                    words_missing = set(words).difference(self.cache)
-                    if words_missing:  # the cache was emptied for the new words
-                        self._learn(words_missing)
-                packed.append(b"".join(map(self.cache.__getitem__, words)))
-            yield b"".join(packed)
+            if self.by_word:
+                # Parts of a very long text end at a space, so no word is cut.
+                yield b"".join(b"".join(map(self.cache.__getitem__, words)) for words in _word_lists(text))
+            else:
+                yield self._packed(text)
 
 
 def _word_lists(text: str, part: int = 1_000_000) -> Iterator[list[str]]:

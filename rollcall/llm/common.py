@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,19 @@ def with_text_key(docs: DataFrame, key: Callable[[Column], Column], text_col: st
     return docs.withColumn("text_key_", key(text))
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the machine.
+
+    Python workers live on from task to task, and what one stage has freed but
+    kept would be missing in the next.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``node, component`` for every node of an undirected edge table.
 

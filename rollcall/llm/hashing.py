@@ -23,6 +23,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+#: Powers kept from call to call; longer data get theirs anew, so workers hold no large tables.
+_KEPT = 1 << 21
 _POWERS = {"up": _powers(_BASE, 1 << 16), "down": _powers(pow(_BASE, -1, 2**64), 1 << 16)}
 
 
@@ -38,12 +40,15 @@ def polynomial(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The difference of two sums times the downward power of the first place
     depends only on the bytes between them.
     """
-    if len(data) >= len(_POWERS["up"]):
-        size = 1 << (len(data) + 1).bit_length()
-        _POWERS.update(up=_powers(_BASE, size), down=_powers(pow(_BASE, -1, 2**64), size))
+    powers = _POWERS
+    if len(data) >= len(powers["up"]):
+        size = len(data) + 1 if len(data) >= _KEPT else 1 << (len(data) + 1).bit_length()
+        powers = {"up": _powers(_BASE, size), "down": _powers(pow(_BASE, -1, 2**64), size)}
+        if size <= _KEPT:
+            _POWERS.update(powers)
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _POWERS["up"][:len(data)], out=running[1:])
-    return running, _POWERS["up"], _POWERS["down"]
+    np.cumsum(_BYTE[data] * powers["up"][:len(data)], out=running[1:])
+    return running, powers["up"], powers["down"]
 
 
 def word_hashes(text: bytes, breaks: np.ndarray = SPACE) -> np.ndarray:

@@ -32,14 +32,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import connected_components, id_and_text, table, with_text_key, written
+from rollcall.llm.common import connected_components, hand_back_memory, id_and_text, table, with_text_key, written
 from rollcall.llm.hashing import shingle_set
 from rollcall.llm.prefix_tree import similar_links
 
 #: Bytes of text whose shingles one task compares, and shingles that one prefix tree holds.
 TEXT_PER_BUCKET, TREE_SHINGLES = 64_000_000, 3_000_000
 #: Shingles gathered before they are passed on.
-_FLUSH = 2_000_000
+_FLUSH = 1_000_000
 _SIGNATURE = ("doc_id long, text_key long, set_key long, n_shingles long, n_tested long, n_shared long, "
               "bucket long, owners binary, sizes binary, shingles binary")
 
@@ -114,8 +114,11 @@ def _signatures(bits: int):
                 if held >= _FLUSH:
                     yield flush(sets, docs)
                     sets, docs, held = {}, [], 0
+                    hand_back_memory()
         if docs:
             yield flush(sets, docs)
+        del sets, docs
+        hand_back_memory()
 
     return task
 
@@ -137,6 +140,8 @@ def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     more[:-1] |= more[1:]
     # An entry without owner stands for several sets, so it makes any other entry shared.
     keys, counts = np.unique(owner[more & (owner != 0)], return_counts=True)
+    del owner, shingles, order, new, more
+    hand_back_memory()
     return pa.table({"set_key": keys, "n_shared": counts.astype(np.int64)})
 
 
@@ -148,6 +153,9 @@ def _tree_links(group: pa.Table) -> pa.Table:
     stored = group["stored"].to_numpy() if "stored" in group.column_names else None
     known = group["component"].to_numpy() if "component" in group.column_names else keys
     links = np.array(similar_links(sets, known, stored), np.int64).reshape(-1, 2)
+    if len(shingles.flatten()) > 100_000:
+        del sets
+        hand_back_memory()
     return pa.table({"a": keys[links[:, 0]], "b": keys[links[:, 1]]})
 
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import id_and_text, table, with_text_key, written
+from rollcall.llm.common import hand_back_memory, id_and_text, table, with_text_key, written
 from rollcall.llm.suffixes import anchors, repeated_starts
 
 DEPTH = 200
@@ -39,7 +39,7 @@ DEPTH = 200
 TEXT_PER_BUCKET, CONTEXTS_PER_BUCKET = 32_000_000, 2_000_000
 #: Different contexts of one anchor that are sorted in its bucket.
 CONTEXTS_PER_ANCHOR = 2000
-_FLUSH = 1_000_000
+_FLUSH = 500_000
 _FOUND = "text_key long, places array<int>"
 _ANCHORS = f"bucket long, keys binary, sizes binary, hashes binary, positions binary, {_FOUND}"
 
@@ -99,8 +99,11 @@ def _anchor_rows(bits: int, depth: int):
                 if held >= _FLUSH:
                     yield flush(list(seen), found)
                     seen, found, held = {}, [], 0
+                    hand_back_memory()
         if found:
             yield flush(list(seen), found)
+        del seen, found
+        hand_back_memory()
 
     return task
 
@@ -124,6 +127,8 @@ def _repeated_anchors(bucket: pa.Table) -> pa.Table:
     settled = np.logical_or.reduceat(position < 0, firsts) if len(firsts) else np.empty(0, bool)
     again = np.repeat((times > 1) | settled, times) & (position >= 0)
     keys, places = _by_text(owner[again], position[again])
+    del owner, hashes, position, order, new, settled, again
+    hand_back_memory()
     return pa.table({"text_key": pa.array(keys, pa.int64()), "places": pa.array(places, pa.list_(pa.int32()))})
 
 
@@ -154,11 +159,14 @@ def _context_tasks(depth: int):
                         held[key][2] += 1
                     else:
                         held[key] = [anchor, context, 1]
-                if len(held) > 200_000:
+                if len(held) > 50_000:
                     yield flush(held)
                     held = {}
+                    hand_back_memory()
         if held:
             yield flush(held)
+        del held
+        hand_back_memory()
 
     def standings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Half-day codes that count as present.
@@ -52,3 +52,25 @@ def attendance_daily(attendance: DataFrame) -> DataFrame:
                    & (F.col("n") > 0)))
     return (rows.groupBy("school_id", "date", "student_code")
             .agg((F.sum("s") / F.sum("n")).alias("rate")))
+
+
+def absence_spells(daily: DataFrame) -> DataFrame:
+    """Each student's unbroken runs of full-day absence, from daily attendance rates.
+
+    Only a day on which the student attended ends a spell; weekends, holidays
+    and days without a valued half-day neither count nor split it.
+    ``school_days`` counts the days, from first to last, on which anyone in
+    the school has a rate: the school's own calendar, one row per school day.
+    """
+    by_day = Window.partitionBy("school_id", "student_code").orderBy("date")
+    absent = F.col("rate") == 0
+    spells = (daily.withColumn("attended_before", F.count_if(~absent).over(by_day)).where(absent)
+              .groupBy("school_id", "student_code", "attended_before")
+              .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count("*").alias("days_absent")))
+    dates = daily.select("school_id", "date").distinct()
+    calendar = dates.withColumn("number", F.row_number().over(Window.partitionBy("school_id").orderBy("date")))
+    first = calendar.select("school_id", F.col("date").alias("first_day"), F.col("number").alias("first_number"))
+    last = calendar.select("school_id", F.col("date").alias("last_day"), F.col("number").alias("last_number"))
+    return spells.join(first, ["school_id", "first_day"]).join(last, ["school_id", "last_day"]).select(
+        "school_id", "student_code", "first_day", "last_day", "days_absent",
+        (F.col("last_number") - F.col("first_number") + 1).cast("long").alias("school_days"))

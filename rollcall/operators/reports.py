@@ -309,3 +309,31 @@ def reportable_tasks(tasks: DataFrame, cycles: Sequence[str] = REPORTABLE_CYCLES
     return tasks.where((F.col("is_included_in_report") == "True")
                        & ~F.col("component_type").eqNullSafe("Comment")
                        & F.col("report_cycle_name").isin(*cycles))
+
+
+def results_rollup(results: DataFrame) -> DataFrame:
+    """Result and student totals for every subset of school, year, learning area and type.
+
+    Students are counted without a distinct count: results are first added up
+    to one row per student, subset and values, where the student counts once,
+    and those rows add up.  A student belongs to one school, so totals across
+    schools are sums of the schools' own.  ``grouped_by`` names the columns of
+    the subset, which tells a missing learning area from a column left out.
+    """
+    inner = ["year", "learning_area", "type"]
+    measures = [F.sum(c).alias(c) for c in ("results", "scored_results")]
+    per_value = (results.withColumn("year", F.year("time")).groupBy("school_id", "student_code", *inner)
+                 .agg(F.count("*").alias("results"), F.count("result_score").alias("scored_results")))
+    subsets = [[c for i, c in enumerate(inner) if mask >> i & 1] for mask in range(2 ** len(inner))]
+    types = dict(per_value.dtypes)
+    spread = F.explode(F.array(*[F.struct(F.lit(",".join(s)).alias("columns"), *[
+        (F.col(c) if c in s else F.lit(None).cast(types[c])).alias(c) for c in inner]) for s in subsets]))
+    per_student = (per_value.select("school_id", "student_code", "results", "scored_results", spread.alias("of"))
+                   .groupBy("school_id", "student_code", "of").agg(*measures))
+    by_school = per_student.groupBy("school_id", "of").agg(*measures, F.count("*").alias("students"))
+    overall = by_school.groupBy("of").agg(*measures, F.sum("students").alias("students"))
+    with_school = by_school.withColumn("grouped_by", F.concat_ws(",", F.lit("school_id"), F.nullif("of.columns", F.lit(""))))
+    without = overall.withColumn("grouped_by", F.col("of.columns")).withColumn(
+        "school_id", F.lit(None).cast(types["school_id"]))
+    return with_school.unionByName(without).select(
+        "grouped_by", "school_id", *[f"of.{c}" for c in inner], "results", "scored_results", "students")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators import catalog as cat
 from rollcall.operators import dimensions as dims
+from rollcall.operators import growth as gro
 from rollcall.operators import item_analysis as ia
 from rollcall.operators import scores as sc
 from rollcall.sources.tables import Tables
@@ -113,6 +114,17 @@ def score_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.score_growth(_last_updated(t.test_sittings), t.test_catalog)
 
 
+def class_at_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The classes each student was enrolled in on the day of a test."""
+    t = Tables(spark, tables_dir)
+    return gro.class_at_test(_last_updated(t.test_sittings), t.test_catalog, t.enrolments, t.classes)
+
+
+def class_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean test growth of each class, small classes pulled towards their school's mean."""
+    return gro.class_growth(score_growth(spark, tables_dir), class_at_test(spark, tables_dir))
+
+
 def score_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart points of active students' scores over school years."""
     t = Tables(spark, tables_dir)

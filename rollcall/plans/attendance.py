@@ -16,3 +16,8 @@ def attendance_halfdays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attendance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each student's attendance rate per day."""
     return att.attendance_daily(Tables(spark, tables_dir).attendance)
+
+
+def absence_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's unbroken spells of full-day absence."""
+    return att.absence_spells(attendance_daily(spark, tables_dir))

@@ -88,3 +88,8 @@ def reportable_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learning-task rows that feed a report."""
     return rep.reportable_tasks(Tables(spark, tables_dir).learning_tasks)
 
+
+
+def results_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result and student totals for every combination of school, year, learning area and type."""
+    return rep.results_rollup(results_fact(spark, tables_dir))

@@ -78,6 +78,15 @@ def school_scores_from_xml(pages: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def page_rejects(pages: DataFrame) -> DataFrame:
+    """``path, kind, reason`` of each report page without a readable data island."""
+    island = xml_island(F.col("body"))
+    parsed = F.from_xml(island, "damaged string", {**XML_OPTIONS, "columnNameOfCorruptRecord": "damaged"})
+    reason = (F.when(F.col("body").isNull() | (F.trim("body") == ""), "empty page").when(island == "", "no data island")
+              .when(parsed["damaged"].isNotNull(), "data island is not well-formed"))
+    return pages.select("path", F.lit("page").alias("kind"), reason.alias("reason")).where("reason IS NOT NULL")
+
+
 def gat_scores_from_xml(pages: DataFrame) -> DataFrame:
     """One row per ``<student>`` of general-test pages, its attributes as columns.
 

@@ -6,7 +6,8 @@ import zipfile
 
 from rollcall.sources.exports import (read_pages, scan_csv_exports, scan_json_records,
                                       scan_pipe_reports, scan_positional_csv, skipped_exports)
-from rollcall.sources.workbooks import scan_archive_members, scan_workbook_cells
+from rollcall.operators.documents import page_rejects
+from rollcall.sources.workbooks import cells_of, document_rejects, members_of, scan_archive_members, scan_workbook_cells
 
 
 def _write(path, text, mode="w"):
@@ -132,3 +133,29 @@ def test_named_pipe_layouts(spark, tmp_path):
     assert len(PIPE_LAYOUTS["external_results"][0]) == 18
     assert sorted((r["student_number"], r["study_score"], r["blank"]) for r in got) == [
         ("S1", "38", None), ("S2", "38", None)]
+
+
+def test_damaged_documents_are_listed_and_the_others_read(spark):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("Student.csv", "SIS ID,Name\n1,Ann\n2,Bo\n")
+    good = buf.getvalue()
+    # Made up for the test: cut off, empty, not an archive, and an archive that is no workbook.
+    archives = spark.createDataFrame([("a.zip", good), ("b.zip", good[:60]), ("c.zip", b""), ("d.zip", b"text"), ("e.zip", None)],
+                                     "path string, content binary")
+    workbooks = archives.where("path IN ('a.zip', 'd.zip')")
+    assert [(r["path"], r["line"]) for r in members_of(archives, ["Student.csv"]).collect()] == [("a.zip", 1), ("a.zip", 2)]
+    assert cells_of(workbooks).count() == 0
+    rejects = document_rejects(workbooks, archives, ["Student.csv"]).collect()
+    assert sorted((r["kind"], r["path"]) for r in rejects) == [
+        ("archive", "b.zip"), ("archive", "c.zip"), ("archive", "d.zip"), ("archive", "e.zip"),
+        ("workbook", "a.zip"), ("workbook", "d.zip")]
+    assert all(r["reason"] for r in rejects)
+
+
+def test_damaged_pages_are_listed(spark):
+    page = '<html><xml id="reportData">\n<report MaxScore="5"><student name="A"/></report></xml></html>'
+    pages = spark.createDataFrame([("good", page), ("empty", " "), ("none", None), ("bare", "<html></html>"),
+                                   ("broken", page.replace("/>", ">"))], "path string, body string")
+    assert {r["path"]: r["reason"] for r in page_rejects(pages).collect()} == {
+        "empty": "empty page", "none": "empty page", "bare": "no data island", "broken": "data island is not well-formed"}

@@ -34,13 +34,12 @@ def attendance_halfdays(attendance: DataFrame) -> DataFrame:
             .withColumn("value", half_day_value(F.col("code"))))
 
 
-def attendance_daily(attendance: DataFrame) -> DataFrame:
-    """Each student's attendance rate per day: the mean of the valued half-days.
+def attendance_sums(attendance: DataFrame) -> DataFrame:
+    """Sum ``s`` and count ``n`` of the valued half-days per school, date and student.
 
     Each export row contributes the sum and count of its two valued halves,
     so the rows are never doubled before the shuffle and the partial
-    aggregate runs map-side.  Repeated and overlapping rows weigh in the
-    mean; days with no valued half-day give no row.
+    aggregate runs map-side.  Sums of separate sets of rows add up.
     """
     am = half_day_value(F.col("am"))
     pm = half_day_value(F.col("pm"))
@@ -50,8 +49,25 @@ def attendance_daily(attendance: DataFrame) -> DataFrame:
                               (am.isNotNull().cast("int") + pm.isNotNull().cast("int")).alias("n"))
             .where(F.col("date").isNotNull() & F.col("student_code").isNotNull()
                    & (F.col("n") > 0)))
-    return (rows.groupBy("school_id", "date", "student_code")
-            .agg((F.sum("s") / F.sum("n")).alias("rate")))
+    return add_attendance(rows)
+
+
+def add_attendance(sums: DataFrame) -> DataFrame:
+    """Sums of separate sets of rows, added up to one row per school, date and student."""
+    return sums.groupBy("school_id", "date", "student_code").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+
+
+def attendance_rates(sums: DataFrame) -> DataFrame:
+    return sums.select("school_id", "date", "student_code", (F.col("s") / F.col("n")).alias("rate"))
+
+
+def attendance_daily(attendance: DataFrame) -> DataFrame:
+    """Each student's attendance rate per day: the mean of the valued half-days.
+
+    Repeated and overlapping rows weigh in the mean; days with no valued
+    half-day give no row.
+    """
+    return attendance_rates(attendance_sums(attendance))
 
 
 def absence_spells(daily: DataFrame) -> DataFrame:

@@ -280,3 +280,44 @@ def outcome_student_match(outcomes: DataFrame, students: DataFrame) -> DataFrame
         F.when(given, F.col("cases_id")).when(single, F.col("_least")).alias("student_code"),
         F.when(given, "given").when(single, "found").when(F.col("_least").isNotNull(), "ambiguous")
         .otherwise("none").alias("match"))
+
+
+def nearest_students(outcomes: DataFrame, students: DataFrame, farthest: int = 2) -> DataFrame:
+    """The student whose name is nearest to each outcome row's, for rows whose names are misspelt.
+
+    Candidates are the students of the same school born on the same day, so
+    names are compared within a handful of students.  The distance is the
+    number of letters to insert, delete or replace in surname and first name,
+    without case and outer spaces.  Several nearest students make a row
+    ambiguous; none within ``farthest`` leaves it without a match.  The code that
+    a row came with is never used, so :func:`match_quality` can judge by it.
+    """
+    def folded(name: str) -> Column:
+        return F.lower(F.upper(F.trim(name)))
+
+    names = outcomes.select("*", folded("surname").alias("_last"), folded("first_name").alias("_first"),
+                            F.try_to_date(F.trim("date_of_birth"), "yyyy-MM-dd").alias("_born"))
+    people = students.select("school_id", F.try_to_date(F.trim("date_of_birth"), "d/M/yyyy").alias("_born"),
+                             folded("last_name").alias("_their_last"), folded("first_name").alias("_their_first"),
+                             F.col("student_code").alias("_code")).dropna()
+    key = ["school_id", "_born", "_last", "_first"]
+    distance = F.levenshtein("_last", "_their_last") + F.levenshtein("_first", "_their_first")
+    near = (names.select(*key).dropna().distinct().join(people, ["school_id", "_born"])
+            .withColumn("_distance", distance).where(F.col("_distance") <= farthest).groupBy(*key)
+            .agg(F.min(F.struct("_distance", "_code")).alias("_least"),
+                 F.max(F.struct((-F.col("_distance")).alias("_nearness"), "_code")).alias("_greatest")))
+    single = F.col("_least._code") == F.col("_greatest._code")
+    return names.join(near, key, "left").select(
+        "aps_year", "school_id", "reporting_test", "surname", "first_name", "date_of_birth", "cases_id",
+        F.when(single, F.col("_least._code")).alias("student_code"),
+        F.when(F.col("_least").isNull(), "none").when(single, "found").otherwise("ambiguous").alias("match"),
+        F.col("_least._distance").alias("distance"))
+
+
+def match_quality(matched: DataFrame) -> DataFrame:
+    """Precision and recall of the found student codes, over rows that came with a code."""
+    known = matched.where(F.trim("cases_id") != "")
+    right = F.count_if(F.col("student_code") == F.trim("cases_id"))
+    return known.agg(F.count("*").alias("known"), F.count("student_code").alias("found"), right.alias("right")).select(
+        "known", "found", "right", F.try_divide("right", "found").alias("precision"),
+        F.try_divide("right", "known").alias("recall"))

@@ -190,3 +190,23 @@ def score_timeline(scores: DataFrame, students_typed: DataFrame) -> DataFrame:
             .select("sitting_id", "school_id", "username", "test", x.alias("x"), "scale_score",
                     "score_error", "full_name", F.col("current_level").alias("year_level"),
                     "form_group"))
+
+
+def score_percentiles(sittings: DataFrame, tests: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Where each score stands among all students of its level who took the same test, across schools.
+
+    The percentile is the share of lower scores plus half the equal ones,
+    exactly.  Scale scores come from the forms' tables, one for each raw score,
+    so a test has as many different scores as its forms have questions: the
+    sittings are counted per score, and only those counts are put in order.
+    Takes one row per sitting.
+    """
+    rows = with_norm_category(sittings.where(F.col("scale_score").isNotNull()), tests, tz).where("level IS NOT NULL").select(
+        "sitting_id", "school_id", "username", "test_id", "level", "scale_score")
+    group = ["test_id", "level"]
+    counts = rows.groupBy(*group, "scale_score").agg(F.count("*").alias("equal"))
+    ordered = Window.partitionBy(*group).orderBy("scale_score")
+    standing = (counts.withColumn("up_to", F.sum("equal").over(ordered))
+                .withColumn("group_size", F.sum("equal").over(Window.partitionBy(*group)))
+                .withColumn("percentile", 100 * (F.col("up_to") - F.col("equal") / 2) / F.col("group_size")))
+    return rows.join(standing, [*group, "scale_score"]).select(*rows.columns, "group_size", "percentile")

@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import attendance as att
+from rollcall.operators import calibration as cal
 from rollcall.operators import catalog as cat
 from rollcall.operators import dimensions as dims
 from rollcall.operators import item_analysis as ia
@@ -29,7 +30,7 @@ from rollcall.operators import writing as wr
 from rollcall.plans import assessments, reports, roster
 from rollcall.session import ensure_checkpoint_dir
 from rollcall.sources.exports import scan_csv_exports, scan_positional_csv, skipped_exports
-from rollcall.sources.sinks import (RESULTS_HEADINGS, export_csv, publish_table, read_export_csv,
+from rollcall.sources.sinks import (RESULTS_HEADINGS, export_csv, new_version, publish_table, read_export_csv,
                                     read_published, write_import_files, write_table)
 from rollcall.sources.tables import SCHEMAS, Tables
 
@@ -170,6 +171,25 @@ def test_scores_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return wide
 
 
+def item_calibration(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Difficulty of every question estimated from the answers alone.
+
+    Writes the answers, each round's largest change and each sitting's ability under ``out_dir``.
+    """
+    out = out_dir or job_dir(spark, "item_calibration")
+    latest = assessments.last_updated(Tables(spark, tables_dir).test_sittings)
+    path, _ = write_table(cal.answers_of(latest), f"{out}/answers", partition_by=())
+    run = new_version()
+
+    def write_round(number: int, change: float) -> None:
+        row = spark.createDataFrame([(change,)], "largest_change double")
+        row.coalesce(1).write.parquet(f"{out}/rounds/run={run}/round={number}")
+
+    questions, abilities = cal.calibrate_items(spark.read.parquet(path), write_round)
+    write_table(abilities, f"{out}/abilities", partition_by=())
+    return questions
+
+
 def item_analysis_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sittings and catalogue to response profiles by ability bin for every busy form."""
     out = out_dir or job_dir(spark, "item_analysis")

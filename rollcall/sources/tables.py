@@ -28,6 +28,10 @@ SCHEMAS: dict[str, str] = {
         "student_code string, school_id bigint, student_name string, form_group string, "
         "start timestamp_ntz, finish timestamp_ntz, year_level string, class_id bigint, "
         "class_code string, teacher_code string, academic_group string, source_file string"),
+    "group_reports": (
+        "source_file string, line_no int, school_id bigint, report_name string, username string, family_name string, "
+        "given_name string, gender string, completed string, year_level_at_test string, score int, scale double, "
+        "stanine int"),
     "semester_reports": (
         "student_code string, school_id bigint, class_code string, assessment_type string, "
         "assessment_area string, result string, source_file string"),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["students", "classes", "enrolments", "semester_reports", "learning_tasks", "attendance",
           "test_catalog", "test_sittings", "writing_sittings", "national_outcomes",
-          "national_payloads", "candidates", "households", "senior_results", "senior_exports"]
+          "national_payloads", "candidates", "households", "group_reports", "senior_results", "senior_exports"]
 
 
 def data_dir(scale: str) -> str:

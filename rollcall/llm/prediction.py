@@ -245,9 +245,9 @@ def score_texts(docs: DataFrame, learned: Column | None = None, order: int = ORD
         "learned", F.coalesce(F.lit(True) if learned is None else learned, F.lit(False)))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = written(texts.select("doc_id", "learned", "text").coalesce(max(1, -(-n_bytes // block_bytes)))
-                     .mapInArrow(_requests(order), _BLOCK), "blocks")
+                     .mapInArrow(_requests(order), _BLOCK), "blocks", "zstd")
     asked = blocks.where("key IS NOT NULL").select(F.col("block").alias("of_block"), "key", "n")
-    totals = written(asked.groupBy("key").agg(F.sum("n").alias("n")), "counts")
+    totals = written(asked.groupBy("key").agg(F.sum("n").alias("n")), "counts", "zstd")
     words, grams = totals.where("key < 0"), totals.where("key >= 0")
     train_tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     all_tokens = float(train_tokens + different + 1)

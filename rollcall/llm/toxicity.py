@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.common import id_and_text, table
 from rollcall.llm.hashing import SPACE, word_hashes
 
-MAX_TOXIC, MAX_UNLABELLED, MAX_WORDS = 4000, 12_000, 4096
+MAX_TOXIC, MAX_UNLABELLED = 4000, 12_000
 #: A text with at least this score counts as toxic.
 THRESHOLD = 0.7
 _BREAKS = SPACE | np.isin(np.arange(256), list(string.punctuation.encode()))
@@ -60,8 +60,7 @@ def distinct_words(text: str) -> np.ndarray:
 
 
 def fit_positive_unlabelled(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                            max_words: int = MAX_WORDS, steps: int = 400, rate: float = 0.1,
-                            decay: float = 1e-4) -> ToxicityModel:
+                            steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
     """Fit the model on the distinct word hashes of each text."""
     if not toxic or not unlabelled:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
@@ -71,8 +70,7 @@ def fit_positive_unlabelled(toxic: list[np.ndarray], unlabelled: list[np.ndarray
     expected = (np.where(others[at] == words, in_others[at], 0) + 1) / len(unlabelled) * len(toxic)
     # Standard errors by which a word's count among toxic texts exceeds its count elsewhere.
     excess = (in_toxic - expected) / np.sqrt(expected + 1)
-    telling = np.flatnonzero((excess > 4) & (in_toxic >= 5))
-    words = np.sort(words[telling[np.argsort(-excess[telling], kind="stable")[:max_words]]])
+    words = words[(excess > 4) & (in_toxic >= 5)]
     if not len(words):
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
 

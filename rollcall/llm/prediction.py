@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import id_and_text, table, written
+from rollcall.llm.common import hand_back_memory, id_and_text, table, written
 from rollcall.llm.hashing import SPACE, word_hashes
 
 #: Bytes of context, bytes of text that share one request, and bytes handled at a time.
@@ -131,6 +131,9 @@ def _requests(order: int):
             for start in range(0, len(keys), 100_000):
                 part = slice(start, start + 100_000)
                 yield batch_of(len(keys[part]), key=keys[part], n=counts[part])
+            del keys, counts
+        found.clear()
+        hand_back_memory()
 
     return task
 
@@ -214,8 +217,11 @@ def _scored(order: int, unknown: float):
     Tokens of a value below ``unknown`` are not in the training texts.
     """
     def task(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("key")
         asked, values = answers["key"].to_numpy(), answers["value"].to_numpy()
+        del answers
+        order_of = np.argsort(asked)
+        asked, values = asked[order_of], values[order_of]
+        del order_of
         out = []
         rows = ((i, text.as_py()) for i, text in zip(docs["doc_id"].to_pylist(), docs["text"]))
         for chunk in _chunks(rows, CHUNK_BYTES):
@@ -228,6 +234,8 @@ def _scored(order: int, unknown: float):
                 "n_known": np.add.reduceat((base > unknown).astype(np.int64), first_token),
                 "base_score": np.add.reduceat(base, first_token),
                 "score": np.add.reduceat(values[np.searchsorted(asked, keys)], np.cumsum(n_bytes) - n_bytes)}))
+        del asked, values
+        hand_back_memory()
         return pa.concat_tables(out)
 
     return task

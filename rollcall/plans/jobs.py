@@ -29,7 +29,8 @@ from rollcall.operators import scores as sc
 from rollcall.operators import writing as wr
 from rollcall.plans import assessments, reports, roster
 from rollcall.session import ensure_checkpoint_dir
-from rollcall.sources.exports import scan_csv_exports, scan_positional_csv, skipped_exports
+from rollcall.sources.exports import (scan_csv_exports, scan_positional_csv, scan_script_payloads,
+                                      skipped_exports)
 from rollcall.sources.sinks import (RESULTS_HEADINGS, export_csv, new_version, publish_table, read_export_csv,
                                     read_published, write_import_files, write_table)
 from rollcall.sources.tables import SCHEMAS, Tables
@@ -279,12 +280,20 @@ def national_outcomes_job(spark: SparkSession, exports_root: str,
     return combined
 
 
-def national_questions_job(spark: SparkSession, tables_dir: str,
-                           out_dir: str | None = None) -> DataFrame:
-    """National-test payloads to domain, question, response and band tables, curves and summary."""
+def national_questions_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           scripts_root: str | None = None) -> DataFrame:
+    """National-test payloads to domain, question, response and band tables, curves and summary.
+
+    Payloads are decoded once from the script files under ``scripts_root``, or
+    without one taken from the landed table.
+    """
     out = out_dir or job_dir(spark, "national_questions")
-    payloads = Tables(spark, tables_dir).national_payloads
     counts: dict[str, int] = {}
+    if scripts_root is None:
+        payloads = Tables(spark, tables_dir).national_payloads
+    else:
+        scripts = scan_script_payloads(spark, scripts_root, SCHEMAS["national_payloads"]).drop("path")
+        payloads, counts["payloads"] = _stage(scripts, os.path.join(out, "payloads"), partition_by=())
     _, counts["domains"] = _stage(nat.domain_catalog(payloads), os.path.join(out, "domains"))
     questions, counts["questions"] = _stage(nat.question_catalog(payloads),
                                             os.path.join(out, "questions"), partition_by=())

@@ -23,6 +23,8 @@ from rollcall.sources.tables import Tables
 
 #: Year of the student profile, and the enrolment group of the current year.
 PROFILE_YEAR, CURRENT_GROUP = 2024, "2024 Academic"
+#: Norm categories of students who may need support.
+SUPPORT_CATEGORIES = ("Low", "Very low")
 
 #: Declared columns of the published tables, and the columns each is clustered by.
 PUBLISHED_TABLES = {
@@ -159,26 +161,73 @@ def student_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_published(spark, path, profile.schema)
 
 
-def senior_exports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def class_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per class of this year with its students' attendance, results and latest test scores.
+
+    Students come from :func:`student_profile_job`, each counted once in a
+    class however often the enrolment is repeated.  ``academic`` is the mean
+    of all academic results under the class code.  A class without students
+    has a count of 0; what is not known is NULL.
+    """
+    out = out_dir or job_dir(spark, "class_profile")
+    classes = dimensions.classes_dim(spark, tables_dir).where(F.col("year") == PROFILE_YEAR).select(
+        "class_id", "school_id", "class_code", "subject_name", "faculty_name", "teacher")
+    students = student_profile_job(spark, tables_dir, out)
+    needs_support = (F.coalesce(F.col("maths_category").isin(*SUPPORT_CATEGORIES), F.lit(False))
+                     | F.coalesce(F.col("reading_category").isin(*SUPPORT_CATEGORIES), F.lit(False)))
+    members = (Tables(spark, tables_dir).enrolments.select("school_id", "class_id", "student_code").distinct()
+               .join(students, ["school_id", "student_code"]).groupBy("school_id", "class_id")
+               .agg(F.count("*").alias("students"), F.avg("attendance_rate").alias("attendance_rate"),
+                    F.avg("maths_scale_score").alias("maths_scale_score"),
+                    F.avg("reading_scale_score").alias("reading_scale_score"),
+                    F.count_if(needs_support).alias("needs_support")))
+    results = (reports.results_fact(spark, tables_dir)
+               .where((F.col("type") == "Academic") & (F.year("time") == PROFILE_YEAR))
+               .groupBy("school_id", "class_code").agg(F.avg("result_score").alias("academic")))
+    profile = (classes.join(members, ["school_id", "class_id"], "left").join(results, ["school_id", "class_code"], "left")
+               .select(*classes.columns, F.coalesce("students", F.lit(0)).alias("students"), "attendance_rate", "academic",
+                       "maths_scale_score", "reading_scale_score",
+                       F.coalesce("needs_support", F.lit(0)).alias("needs_support")))
+    path = os.path.join(out, "class_profile")
+    publish_table(profile, path, ["school_id", "class_id"], partition_by=())
+    return read_published(spark, path, profile.schema)
+
+
+def senior_exports_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       reports_root: str | None = None) -> DataFrame:
     """The certificate portal's yearly exports to published tables; returns the study scores.
 
-    Side tables: personal details, school scores with their share and
-    moderated value, general tests, final-unit programs, and predicted scores
-    with student and teacher.
+    Personal details, programs and external results are read from the
+    portal's pipe-delimited reports under ``reports_root`` (see
+    :func:`rollcall.plans.senior.portal_report`), or without one from the
+    landed tables.  Side tables: personal details, school scores with their
+    share and moderated value, general tests, final-unit programs, and
+    predicted scores with student and teacher.
     """
     out = out_dir or job_dir(spark, "senior_exports")
-    side_tables = {
-        "personal_details": (senior.senior_students, ["student_number", "year"]),
-        "school_scores": (senior.moderated_school_scores, ["student_number", "year"]),
-        "general_tests": (senior.gat_scores, ["cand_num", "year"]),
-        "final_unit_programs": (senior.final_unit_programs, ["class_group", "year"]),
-        "predicted_scores": (senior.predicted_vs_achieved, ["student_number", "year"]),
-    }
-    for name, (plan, cluster_by) in side_tables.items():
-        publish_table(plan(spark, tables_dir), os.path.join(out, name), cluster_by, partition_by=())
-    scores = senior.subject_dux(spark, tables_dir).select(
+
+    def published(df: DataFrame, name: str, cluster_by: list[str]) -> DataFrame:
+        path = os.path.join(out, name)
+        publish_table(df, path, cluster_by, partition_by=())
+        return read_published(spark, path, df.schema)
+
+    def lines(kind: str) -> DataFrame:
+        return senior.export_lines(spark, tables_dir, kind)
+
+    if reports_root is None:
+        details, programs = lines("details"), lines("program")
+        results = Tables(spark, tables_dir).senior_results.withColumnRenamed("line_no", "line")
+    else:
+        details, programs, results = (senior.portal_report(spark, reports_root, layout)
+                                      for layout in ("personal_details", "school_program", "external_results"))
+    students = published(sen.senior_students(details), "personal_details", ["student_number", "year"])
+    units = published(sen.final_unit_programs(programs), "final_unit_programs", ["class_group", "year"])
+    published(senior.moderated_school_scores(spark, tables_dir), "school_scores", ["student_number", "year"])
+    general_tests = lines("general_test").withColumnRenamed("student_number", "cand_num")
+    published(sen.gat_scores(general_tests, students), "general_tests", ["cand_num", "year"])
+    published(sen.predicted_vs_achieved(lines("prediction"), students, units), "predicted_scores",
+              ["student_number", "year"])
+    scores = sen.subject_dux(sen.study_scores(results)).select(
         "school_id", "year", "unit_name", "student_number", "unit_code", "class_code", "teacher_code",
         F.col("study_score_value").alias("study_score"), "is_subject_dux")
-    path = os.path.join(out, "study_scores")
-    publish_table(scores, path, ["school_id", "unit_name", "student_number"], partition_by=())
-    return read_published(spark, path, scores.schema)
+    return published(scores, "study_scores", ["school_id", "unit_name", "student_number"])

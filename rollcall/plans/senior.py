@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import senior as sen
+from rollcall.sources.exports import path_value, scan_pipe_report
 from rollcall.sources.tables import Tables
 
 
@@ -19,6 +20,21 @@ def export_lines(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     return lines.select("school_id", "source_file", f"{kind}.*")
 
 
+def portal_report(spark: SparkSession, root: str, layout: str) -> DataFrame:
+    """Lines of one kind of pipe-delimited report under ``<root>/<layout>``.
+
+    ``school_id=<id>`` and ``source_file=<name>`` folders name the school and
+    the export.  A long report is saved in numbered parts (``part=<n>``
+    folders); ``line`` orders the lines through all parts.
+    """
+    lines = scan_pipe_report(spark, f"{root}/{layout}", layout)
+    part = F.coalesce(path_value(F.col("path"), "part").try_cast("bigint"), F.lit(0))
+    return lines.withColumns({
+        "line": F.shiftleft(part, 32) + F.col("line"),
+        "school_id": path_value(F.col("path"), "school_id").cast("bigint"),
+        "source_file": path_value(F.col("path"), "source_file")}).drop("path")
+
+
 def senior_students(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal details of all years, blanks filled, surname renamed."""
     return sen.senior_students(export_lines(spark, tables_dir, "details"))

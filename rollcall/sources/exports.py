@@ -164,6 +164,12 @@ def scan_positional_csv(spark: SparkSession, root: str, schema: str) -> DataFram
             .option("escape", '"').schema(schema).csv(root))
 
 
+def script_document(text: Column, schema: str, prefix_chars: int = 11, options: Mapping[str, str] | None = None) -> Column:
+    """The first line of a payload script, less a fixed-length prefix, as a struct."""
+    first_line = F.substring_index(text, "\n", 1)
+    return F.from_json(F.substring(first_line, prefix_chars + 1, 1 << 30), schema, dict(options or {}))
+
+
 def scan_script_payloads(spark: SparkSession, root: str, schema: str,
                          prefix_chars: int = 11) -> DataFrame:
     """Script payload files: the first line, less a fixed-length prefix, as JSON.
@@ -172,10 +178,8 @@ def scan_script_payloads(spark: SparkSession, root: str, schema: str,
     from the number of files; parsing stays in the JVM (``from_json``).
     """
     files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
-    first_line = F.substring_index(F.col("value"), "\n", 1)
-    body = F.substring(first_line, prefix_chars + 1, 1 << 30)
     return (files.select(F.col("_metadata.file_path").alias("path"),
-                         F.from_json(body, schema).alias("doc"))
+                         script_document(F.col("value"), schema, prefix_chars).alias("doc"))
             .select("path", "doc.*"))
 
 
@@ -209,6 +213,10 @@ PIPE_LAYOUTS = {
 }
 
 
+# The null marker keeps empty fields and quoted empty texts apart: no report holds it.
+PIPE_OPTIONS = {"sep": "|", "escape": '"', "nullValue": "\u0000"}
+
+
 def scan_pipe_report(spark: SparkSession, root: str, layout: str) -> DataFrame:
     """One of the portal's pipe-delimited reports (see ``PIPE_LAYOUTS``) under ``root``."""
     columns, footer, fill = PIPE_LAYOUTS[layout]
@@ -221,8 +229,8 @@ def scan_pipe_reports(spark: SparkSession, root: str, columns: list[str],
 
     Each file is read whole to know which line is last; the lines are then
     exploded with their positions and parsed as CSV with ``|`` between
-    fields, all as text.  With ``fill_blanks`` empty and missing fields
-    become empty text.
+    fields, all as text.  An empty field is NULL and a quoted empty one
+    (``""``) an empty text; with ``fill_blanks`` both become empty text.
     """
     files = read_pages(spark, root)
     lines = F.split(F.regexp_replace("body", r"\r?\n$", ""), r"\r?\n")
@@ -233,7 +241,7 @@ def scan_pipe_reports(spark: SparkSession, root: str, columns: list[str],
         keep = keep & (F.col("pos") < F.col("n") - 1)
     schema = ", ".join(f"`{c}` string" for c in columns)
     parsed = (exploded.where(keep)
-              .select("path", "pos", F.from_csv("line", schema, {"sep": "|"}).alias("r"))
+              .select("path", "pos", F.from_csv("line", schema, PIPE_OPTIONS).alias("r"))
               .select("path", F.col("pos").alias("line"), "r.*"))
     return parsed.fillna("", subset=columns) if fill_blanks else parsed
 

@@ -12,7 +12,7 @@ different texts, and finds a document's group in these steps:
    shingles that this test counts.
 3. Of the classes left, partners share a shingle among the rarest fifth of
    each.  These shingles connect classes to candidate groups.
-4. Each candidate group is joined with a prefix tree
+4. Each candidate group is joined with matrix products
    (:mod:`rollcall.llm.prefix_tree`).  Groups too large for one task are cut
    into blocks: each block is joined with itself and one common set, and then
    the sets outside the group's largest component meet all blocks.
@@ -36,7 +36,7 @@ from rollcall.llm.common import connected_components, hand_back_memory, id_and_t
 from rollcall.llm.hashing import shingle_set
 from rollcall.llm.prefix_tree import similar_links
 
-#: Bytes of text whose shingles one task compares, and shingles that one prefix tree holds.
+#: Bytes of text whose shingles one task compares, and shingles that one task joins.
 TEXT_PER_BUCKET, TREE_SHINGLES = 64_000_000, 3_000_000
 #: Shingles gathered before they are passed on.
 _FLUSH = 1_000_000

@@ -1,10 +1,10 @@
-"""A prefix tree of sorted sets that finds which sets are similar.
+"""Which sets of one group are similar, found with matrix products.
 
-Every set is a path of elements in one common order, so sets that begin alike
-share nodes, and a search counts what they share with the searched set only
-once.  A subtree is left out as soon as the elements that remain cannot lift
-any of its sets to the wanted similarity, or when all its sets are already
-connected with the searched one.
+A row of a table holds how many elements of a set fall into each column: the
+common elements have columns of their own, the others share some.  The product
+of two rows is then never less than the number of elements that the sets share,
+so it rules most pairs out at once.  Pairs that remain are counted exactly,
+unless other links connect them already.
 """
 
 from __future__ import annotations
@@ -15,15 +15,13 @@ import numpy as np
 
 #: Similar sets share at least this percentage of their union.
 PERCENT = 80
+#: Sets that are compared with all others of like size in one product.
+ROWS = 256
 
 
-class _Node:
-    __slots__ = ("edge", "children", "ends", "least", "most", "joined", "member")
-
-    def __init__(self, edge: np.ndarray, member: int, size: int):
-        self.edge, self.children, self.ends = edge, {}, []
-        self.least = self.most = size  # sizes of the sets below
-        self.joined, self.member = True, member  # whether all sets below are connected, and one of them
+def _columns(elements: np.ndarray, own: int) -> np.ndarray:
+    """The column of each element: the first ``own`` elements have one each, the others share as many."""
+    return np.where(elements < own, elements, own + elements % own)
 
 
 def similar_links(sets: Sequence[np.ndarray], groups: Sequence[int] | None = None,
@@ -31,88 +29,50 @@ def similar_links(sets: Sequence[np.ndarray], groups: Sequence[int] | None = Non
     """Links between similar sets that connect all that any links connect.
 
     Equal ``groups`` mark sets that are connected from the start.  With
-    ``stored``, only these sets are kept in the tree and all others are
-    compared with them, not with each other.
+    ``stored``, pairs without any of these sets are not compared.
     """
-    parent = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
-
-    if groups is not None:
-        first: dict[int, int] = {}
-        for i, group in enumerate(groups):
-            parent[i] = first.setdefault(group, i)
-    if not len(sets):
+    # Partners differ little in size, so in this order they stand close together.
+    order = np.array(sorted((i for i in range(len(sets)) if len(sets[i])), key=lambda i: len(sets[i])), np.int64)
+    if len(order) < 2:
         return []
-    # Common elements come first, so that similar sets share long paths.
-    flat = np.concatenate(sets)
-    elements, place, times = np.unique(flat, return_inverse=True, return_counts=True)
-    rank = np.empty(len(elements), np.int32)
-    rank[np.argsort(-times, kind="stable")] = np.arange(len(elements), dtype=np.int32)
-    cuts = np.cumsum([len(s) for s in sets])[:-1]
-    paths = [np.sort(p) for p in np.split(rank[place], cuts)]
-    root, inside, links = _Node(paths[0][:0], 0, 0), np.zeros(len(elements), bool), []
-    root.least = len(elements) + 1
-
-    def search(x: int) -> None:
-        path, size = paths[x], len(paths[x])
-        inside[path] = True
-        todo = [(root, 0, 0)]
-        while todo:
-            node, depth, shared = todo.pop()
-            if node is not root and node.joined and find(node.member) == find(x):
+    size = np.array([len(sets[i]) for i in order])
+    component = np.unique(np.asarray(groups)[order], return_inverse=True)[1] if groups is not None else np.arange(len(order))
+    kept = np.asarray(stored, bool)[order] if stored is not None else np.ones(len(order), bool)
+    _, place, times = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(-times, kind="stable")] = np.arange(len(times))
+    flat, owner = rank[place], np.repeat(np.arange(len(order)), size)
+    shared = flat < np.count_nonzero(times > 1)  # elements of a single set are in no intersection
+    flat, owner = flat[shared], owner[shared]
+    start = np.searchsorted(owner, np.arange(len(order) + 1))
+    inside, links = np.zeros(len(times), bool), []
+
+    begin = 0
+    while begin < len(order):
+        end = min(begin + ROWS, int(np.searchsorted(size, 1.25 * size[begin], "right")))
+        first = int(np.searchsorted(100 * size, PERCENT * size[begin]))
+        own = 2 * int(size[end - 1])
+        part = slice(start[first], start[end])
+        table = np.zeros((end - first, 2 * own), np.float32)
+        np.add.at(table, (owner[part] - first, _columns(flat[part], own)), 1)
+        most = table[begin - first:] @ table.T
+        # Sets of a and b elements are similar when they share this part of a + b.
+        least = -(-PERCENT * (size[begin:end, None] + size[None, first:end]) // (100 + PERCENT))
+        hopeful = (most >= least) & (kept[begin:end, None] | kept[None, first:end])
+        for x in range(begin, end):
+            others = first + np.flatnonzero(hopeful[x - begin, :x - first])
+            others = others[component[others] != component[x]]
+            if not len(others):
                 continue
-            for y in node.ends:
-                if 100 * shared >= PERCENT * (size + depth - shared) and find(x) != find(y):
-                    links.append((x, y))
-                    parent[find(x)] = find(y)
-            same = True
-            for first, child in sorted(node.children.items(), key=lambda c: inside[c[0]]):
-                if child.joined and find(child.member) == find(x):
-                    continue
-                same = False
-                below = depth + len(child.edge)
-                now = shared + int(np.count_nonzero(inside[child.edge]))
-                left = size - int(np.searchsorted(path, child.edge[-1], "right"))
-                best = min(max(below + left, child.least), child.most)
-                if 100 * (now + min(left, best - below)) >= PERCENT * (size + best - now - min(left, best - below)):
-                    todo.append((child, below, now))
-            if same and node is not root and all(find(y) == find(x) for y in node.ends):
-                node.joined, node.member = True, x
-        inside[path] = False
-
-    def insert(x: int) -> None:
-        path, node, at = paths[x], root, 0
-        while True:
-            if node is not root:
-                node.joined = node.joined and find(node.member) == find(x)
-            node.least, node.most = min(node.least, len(path)), max(node.most, len(path))
-            if at == len(path):
-                node.ends.append(x)
-                return
-            child = node.children.get(int(path[at]))
-            if child is None:
-                node.children[int(path[at])] = child = _Node(path[at:], x, len(path))
-                child.ends.append(x)
-                return
-            ahead = path[at:at + len(child.edge)]
-            differs = np.flatnonzero(child.edge[:len(ahead)] != ahead)
-            same = int(differs[0]) if len(differs) else len(ahead)
-            if same < len(child.edge):  # split the edge where the paths part
-                upper = _Node(child.edge[:same], child.member, child.least)
-                upper.most, upper.joined = child.most, child.joined
-                child.edge = child.edge[same:]
-                upper.children[int(child.edge[0])] = child
-                node.children[int(path[at])] = child = upper
-            node, at = child, at + same
-
-    # A search meets the sets stored before it: smaller ones first, and stored ones before the rest.
-    for x in sorted(range(len(sets)), key=lambda i: (stored is not None and not stored[i], len(paths[i]))):
-        if len(paths[x]):
-            search(x)
-            if stored is None or stored[x]:
-                insert(x)
+            others = others[np.argsort(-most[x - begin, others - first], kind="stable")]
+            mine = flat[start[x]:start[x + 1]]
+            inside[mine] = True
+            while len(others):
+                y, others = others[0], others[1:]
+                if np.count_nonzero(inside[flat[start[y]:start[y + 1]]]) >= least[x - begin, y - first]:
+                    links.append((int(order[x]), int(order[y])))
+                    component[component == component[y]] = component[x]
+                    others = others[component[others] != component[x]]
+            inside[mine] = False
+        begin = end
     return links

@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -105,6 +106,33 @@ def test_links_of_random_sets():
         assert sorted(map(sorted, reach)) == sorted(map(sorted, parts))
 
 
+def test_large_group_of_edited_copies_is_joined_quickly():
+    rng = np.random.default_rng(7)
+    base, sets = np.arange(400), []
+    for _ in range(1500):  # edited so much that about half of them are similar to no other
+        edited = base.copy()
+        for start in rng.integers(0, 395, rng.integers(1, 17)):
+            edited[start:start + 5] = rng.integers(1000, 2**60, 5)
+        sets.append(np.unique(edited))
+    began = time.process_time()
+    found = similar_links(sets)
+    assert time.process_time() - began < 20
+    # The links found join two parts each, so their number tells the number of parts.
+    holds = np.zeros((len(sets), 400), np.float32)
+    for i, s in enumerate(sets):
+        holds[i, s[s < 400]] = 1
+    shared, size = holds @ holds.T, np.array([len(s) for s in sets])
+    linked = 100 * shared >= 80 * (size[:, None] + size - shared)
+    np.fill_diagonal(linked, True)
+    part = np.arange(len(sets))
+    while True:
+        least = np.where(linked, part, len(sets)).min(axis=1)
+        if (least == part).all():
+            break
+        part = least
+    assert len(found) == len(sets) - len(np.unique(part))
+
+
 def test_repeated_strings(spark, corpus):
     depth = 64
     data = [(i, (t or "").encode()) for i, t in corpus]

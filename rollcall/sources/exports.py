@@ -232,10 +232,10 @@ def scan_pipe_reports(spark: SparkSession, root: str, columns: list[str],
     fields, all as text.  An empty field is NULL and a quoted empty one
     (``""``) an empty text; with ``fill_blanks`` both become empty text.
     """
-    files = read_pages(spark, root)
     lines = F.split(F.regexp_replace("body", r"\r?\n$", ""), r"\r?\n")
-    exploded = files.select("path", F.posexplode(lines).alias("pos", "line"),
-                            F.size(lines).alias("n"))
+    # Counted before the lines are exploded: beside them, each line would split its file again.
+    files = read_pages(spark, root).select("path", lines.alias("lines"), F.size(lines).alias("n"))
+    exploded = files.select("path", F.posexplode("lines").alias("pos", "line"), "n")
     keep = F.col("pos") > 0
     if drop_footer:
         keep = keep & (F.col("pos") < F.col("n") - 1)

@@ -2,6 +2,7 @@
 
 import io
 import os
+import time
 import zipfile
 
 from rollcall.sources.exports import (read_pages, scan_csv_exports, scan_json_records,
@@ -70,6 +71,15 @@ def test_pipe_reports_drop_header_and_footer(spark, tmp_path):
     assert [(r["number"], r["name"], r["level"]) for r in body_only.collect()] == [("3", "Bo", None)]
 
 
+def test_long_pipe_report_is_split_once(spark, tmp_path):
+    lines = [f"{i}|Name {i}|12" for i in range(30_000)]
+    _write(str(tmp_path / "long" / "a.txt"), "\n".join(["Number|Name|Level", *lines, "End of report"]) + "\n")
+    began = time.monotonic()
+    rows = scan_pipe_reports(spark, str(tmp_path / "long"), ["number", "name", "level"], drop_footer=True).collect()
+    assert time.monotonic() - began < 20
+    assert [r["number"] for r in rows] == [str(i) for i in range(30_000)]
+
+
 def test_pages_are_whole_files(spark, tmp_path):
     _write(str(tmp_path / "pages" / "p1.html"), "<html>\n<h2>A</h2>\n</html>\n")
     _write(str(tmp_path / "pages" / "deep" / "p2.html"), "one line")

@@ -29,8 +29,9 @@ from rollcall.operators import reports as rep
 from rollcall.sources.sinks import new_version, read_pointer, write_pointer
 from rollcall.sources.tables import SCHEMAS, Tables
 
-#: Files a micro-batch takes at most; bounds the work of one batch.
-FILES_PER_BATCH = 64
+#: Files a micro-batch takes at most.  Every batch has a fixed cost, which small
+#: batches of small files would pay thousands of times; a batch is spread over all tasks.
+FILES_PER_BATCH = 4096
 #: Markers of versions whose stream has begun.
 BEGUN = "_begun"
 

@@ -169,3 +169,14 @@ def test_damaged_pages_are_listed(spark):
                                    ("broken", page.replace("/>", ">"))], "path string, body string")
     assert {r["path"]: r["reason"] for r in page_rejects(pages).collect()} == {
         "empty": "empty page", "none": "empty page", "bare": "no data island", "broken": "data island is not well-formed"}
+
+
+def test_archive_that_breaks_off_late_gives_no_rows(spark):
+    # The second member is deliberately no UTF-8; the first alone fills more than one batch of rows.
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("Student.csv", "id\n" + "\n".join(map(str, range(45_000))))
+        archive.writestr("Teacher.csv", b"id\n\xff\xfe\n")
+    files = spark.createDataFrame([("roster.zip", content.getvalue())], "path string, content binary")
+    assert members_of(files, ["Student.csv", "Teacher.csv"]).count() == 0
+    assert members_of(files, ["Student.csv"]).count() == 45_000

@@ -76,13 +76,18 @@ def write_table(df: DataFrame, root: str, cluster_by: Sequence[str] = (),
     (partition columns, cluster columns): a very large school spreads over
     several tasks instead of landing in one, and each file holds a sorted
     run; adaptive execution joins small ranges, so a small table has few files.
-    Without it the write keeps the input's partitioning.  The count is
-    observed during the write, with no second pass over the data.
+    Without it, the rows of a partition folder are brought together first, so
+    that the number of files follows the amount of data and not tasks times
+    folders; adaptive execution splits a very large school.  An unpartitioned
+    table keeps the input's partitioning.  The count is observed during the
+    write, with no second pass over the data.
     """
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     if cluster_by:
         keys = list(partition_by) + list(cluster_by)
         df = df.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    elif partition_by:
+        df = df.hint("rebalance", *[F.col(k) for k in partition_by])
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -8,6 +8,7 @@ import zipfile
 from rollcall.sources.exports import (read_pages, scan_csv_exports, scan_json_records,
                                       scan_pipe_reports, scan_positional_csv, skipped_exports)
 from rollcall.operators.documents import page_rejects
+from rollcall.sources.sinks import write_table
 from rollcall.sources.workbooks import cells_of, document_rejects, members_of, scan_archive_members, scan_workbook_cells
 
 
@@ -180,3 +181,10 @@ def test_archive_that_breaks_off_late_gives_no_rows(spark):
     files = spark.createDataFrame([("roster.zip", content.getvalue())], "path string, content binary")
     assert members_of(files, ["Student.csv", "Teacher.csv"]).count() == 0
     assert members_of(files, ["Student.csv"]).count() == 45_000
+
+
+def test_partitioned_table_has_few_files_a_school(spark, tmp_path):
+    rows = spark.range(0, 800, 1, 16).selectExpr("id % 5 AS school_id", "id")
+    version, count = write_table(rows, str(tmp_path / "table"))
+    files = [f for _, _, names in os.walk(version) for f in names if f.endswith(".parquet")]
+    assert count == 800 and len(files) == 5

@@ -5,6 +5,8 @@ import os
 import time
 import zipfile
 
+from pyspark.sql import functions as F
+
 from rollcall.sources.exports import (read_pages, scan_csv_exports, scan_json_records,
                                       scan_pipe_reports, scan_positional_csv, skipped_exports)
 from rollcall.operators.documents import page_rejects
@@ -188,3 +190,10 @@ def test_partitioned_table_has_few_files_a_school(spark, tmp_path):
     version, count = write_table(rows, str(tmp_path / "table"))
     files = [f for _, _, names in os.walk(version) for f in names if f.endswith(".parquet")]
     assert count == 800 and len(files) == 5
+
+
+def test_small_files_are_unpacked_by_several_tasks(spark):
+    content = _xlsx('<c r="A1"><v>1</v></c>', [])
+    files = spark.createDataFrame([(f"{i}.xlsx", content) for i in range(40)], "path string, content binary").coalesce(1)
+    cells = cells_of(files).withColumn("task", F.spark_partition_id()).collect()
+    assert len(cells) == 40 and len({c["task"] for c in cells}) > 4

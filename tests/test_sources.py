@@ -11,6 +11,7 @@ from rollcall.sources.exports import (read_pages, scan_csv_exports, scan_json_re
                                       scan_pipe_reports, scan_positional_csv, skipped_exports)
 from rollcall.operators.documents import page_rejects
 from rollcall.sources.sinks import write_table
+from rollcall.sources import workbooks
 from rollcall.sources.workbooks import cells_of, document_rejects, members_of, scan_archive_members, scan_workbook_cells
 
 
@@ -197,3 +198,11 @@ def test_small_files_are_unpacked_by_several_tasks(spark):
     files = spark.createDataFrame([(f"{i}.xlsx", content) for i in range(40)], "path string, content binary").coalesce(1)
     cells = cells_of(files).withColumn("task", F.spark_partition_id()).collect()
     assert len(cells) == 40 and len({c["task"] for c in cells}) > 4
+
+
+def test_listing_damaged_files_passes_on_no_rows_of_the_others(spark):
+    good = _xlsx('<row r="1"><c r="A1"><v>1</v></c><c r="B1"><f>A1+1</f><v>2</v></c><c r="1A"><v>3</v></c></row>', [])
+    files = spark.createDataFrame([("good", good), ("cut off", good[:60])], "path string, content binary")  # made up
+    assert sorted((r["row"], r["col"], r["value"]) for r in cells_of(files).collect()) == [(0, 0, "1"), (0, 1, "2")]
+    read = workbooks._cells(files, errors_only=True).collect()
+    assert [r["path"] for r in read] == ["cut off"] and read[0]["error"]

@@ -1,6 +1,7 @@
 """Incremental ingest of export files and a results summary kept current as they arrive.
 
-Exports land as Parquet files under ``<landing>/school_id=<id>/source_file=<name>/``.
+Exports land as Parquet files under ``<landing>/source_file=<name>/``, or under
+``<landing>/school_id=<id>/source_file=<name>/`` where each school sends its own.
 Both jobs read the landing folder as a file stream, whose checkpoint
 records every file already taken: a run started again after a stop or a
 crash resumes where the last committed batch ended, so each file lands

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators import senior as sen
-from rollcall.sources.exports import path_value, scan_pipe_report
+from rollcall.sources.exports import scan_pipe_report
 from rollcall.sources.tables import Tables
 
 
@@ -27,12 +27,11 @@ def portal_report(spark: SparkSession, root: str, layout: str) -> DataFrame:
     the export.  A long report is saved in numbered parts (``part=<n>``
     folders); ``line`` orders the lines through all parts.
     """
-    lines = scan_pipe_report(spark, f"{root}/{layout}", layout)
-    part = F.coalesce(path_value(F.col("path"), "part").try_cast("bigint"), F.lit(0))
+    lines = scan_pipe_report(spark, f"{root}/{layout}", layout, path_columns=["school_id", "source_file", "part"])
+    part = F.coalesce(F.col("part").try_cast("bigint"), F.lit(0))
     return lines.withColumns({
         "line": F.shiftleft(part, 32) + F.col("line"),
-        "school_id": path_value(F.col("path"), "school_id").cast("bigint"),
-        "source_file": path_value(F.col("path"), "source_file")}).drop("path")
+        "school_id": F.col("school_id").cast("bigint")}).drop("path", "part")
 
 
 def senior_students(spark: SparkSession, tables_dir: str) -> DataFrame:

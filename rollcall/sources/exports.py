@@ -217,32 +217,42 @@ PIPE_LAYOUTS = {
 PIPE_OPTIONS = {"sep": "|", "escape": '"', "nullValue": "\u0000"}
 
 
-def scan_pipe_report(spark: SparkSession, root: str, layout: str) -> DataFrame:
+def scan_pipe_report(spark: SparkSession, root: str, layout: str, path_columns: Collection[str] = ()) -> DataFrame:
     """One of the portal's pipe-delimited reports (see ``PIPE_LAYOUTS``) under ``root``."""
     columns, footer, fill = PIPE_LAYOUTS[layout]
-    return scan_pipe_reports(spark, root, list(columns), drop_footer=footer, fill_blanks=fill)
+    return scan_pipe_reports(spark, root, list(columns), drop_footer=footer, fill_blanks=fill,
+                             path_columns=path_columns)
 
 
 def scan_pipe_reports(spark: SparkSession, root: str, columns: list[str],
-                      drop_footer: bool = False, fill_blanks: bool = False) -> DataFrame:
+                      drop_footer: bool = False, fill_blanks: bool = False,
+                      path_columns: Collection[str] = ()) -> DataFrame:
     """Pipe-delimited reports: the header line dropped, optionally the footer line too.
 
     Each file is read whole to know which line is last; the lines are then
     exploded with their positions and parsed as CSV with ``|`` between
     fields, all as text.  An empty field is NULL and a quoted empty one
     (``""``) an empty text; with ``fill_blanks`` both become empty text.
+
+    Adds the text of each of ``path_columns`` from a ``<name>=<value>`` folder
+    above the file.
     """
-    lines = F.split(F.regexp_replace("body", r"\r?\n$", ""), r"\r?\n")
-    # Counted before the lines are exploded: beside them, each line would split its file again.
-    files = read_pages(spark, root).select("path", lines.alias("lines"), F.size(lines).alias("n"))
-    exploded = files.select("path", F.posexplode("lines").alias("pos", "line"), "n")
+    # Only the last characters can be closing line ends; a plain line feed splits without a regular expression.
+    head = F.left("body", F.length("body") - 4)
+    text = F.concat(head, F.regexp_replace(F.right("body", F.lit(4)), r"\r?\n$", ""))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    # Lines are counted and paths are read before the explode: after it, each line would do so again.
+    files = read_pages(spark, root).select("path", *[path_value(F.col("path"), c).alias(c) for c in path_columns],
+                                           lines.alias("lines"), F.size(lines).alias("n"))
+    # Of an inner explode, Spark first filters files without lines, and splits each file again for that.
+    exploded = files.select("path", *path_columns, F.posexplode_outer("lines").alias("pos", "line"), "n")
     keep = F.col("pos") > 0
     if drop_footer:
         keep = keep & (F.col("pos") < F.col("n") - 1)
     schema = ", ".join(f"`{c}` string" for c in columns)
     parsed = (exploded.where(keep)
-              .select("path", "pos", F.from_csv("line", schema, PIPE_OPTIONS).alias("r"))
-              .select("path", F.col("pos").alias("line"), "r.*"))
+              .select("path", *path_columns, "pos", F.from_csv("line", schema, PIPE_OPTIONS).alias("r"))
+              .select("path", F.col("pos").alias("line"), "r.*", *path_columns))
     return parsed.fillna("", subset=columns) if fill_blanks else parsed
 
 

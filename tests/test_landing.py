@@ -93,6 +93,16 @@ def test_external_results_from_pipe_reports(spark, tmp_path):
     assert [(r["year"], r["study_score_value"]) for r in sen.study_scores(results).collect()] == [(2023, 30.0)]
 
 
+def test_portal_report_works_once_for_each_file(spark, tmp_path):
+    folder = tmp_path / "external_results" / "school_id=7" / "source_file=external scores 2023.csv"
+    folder.mkdir(parents=True)
+    (folder / "report.txt").write_text("Unit Code\nEN034\n")
+    report = senior.portal_report(spark, str(tmp_path), "external_results")
+    lines, files = report._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)
+    assert "regexp_extract" not in lines  # paths
+    assert files.count("split(") == 1
+
+
 def test_questions_from_payload_scripts(spark, tmp_path):
     folder = data_dir("sf0.001")
     payloads = Tables(spark, folder).national_payloads

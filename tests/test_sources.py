@@ -75,6 +75,16 @@ def test_pipe_reports_drop_header_and_footer(spark, tmp_path):
     assert [(r["number"], r["name"], r["level"]) for r in body_only.collect()] == [("3", "Bo", None)]
 
 
+def test_pipe_reports_keep_odd_line_ends(spark, tmp_path):
+    bodies = ["H\r\nx\r\r\n\r\ny\r\n", "H\nx\n\n", "H\nx\n\n\n", "H\nx\ry", "H\n", ""]
+    for i, body in enumerate(bodies):
+        _write(str(tmp_path / "ends" / f"{i}.txt"), body)
+    rows = scan_pipe_reports(spark, str(tmp_path / "ends"), ["text"]).collect()
+    got = sorted((r["path"][-5], r["line"], r["text"]) for r in rows)
+    assert [r[:2] for r in got] == [("0", 1), ("0", 2), ("0", 3), ("1", 1), ("2", 1), ("2", 2), ("3", 1)]
+    assert [r[2] for r in got if r[1] == 1 and r[0] in "12"] == ["x", "x"]
+
+
 def test_long_pipe_report_is_split_once(spark, tmp_path):
     lines = [f"{i}|Name {i}|12" for i in range(30_000)]
     _write(str(tmp_path / "long" / "a.txt"), "\n".join(["Number|Name|Level", *lines, "End of report"]) + "\n")

@@ -82,16 +82,21 @@ IDENTITY = ["aps_year", "school_id", "reporting_test", "first_name", "second_nam
 
 
 def outcomes_combined(outcomes: DataFrame) -> DataFrame:
-    """All years of outcomes in one wide table: score, band and flags per domain."""
-    level = test_year_level(F.col("reporting_test"))
+    """All years of outcomes in one wide table: score, band and flags per domain.
+
+    Scores, then bands, then flags: each step reads columns of the one before,
+    so no score is parsed and no band worked out more than once.
+    """
+    level = F.col("_level")
+    scores = outcomes.select(*IDENTITY, test_year_level(F.col("reporting_test")).alias("_level"),
+                             *[domain_score(c).alias(c) for c, _ in DOMAINS])
+    banded = scores.select("*", *[band_of(F.col(c), level).alias(f"{c}_band") for c, _ in DOMAINS])
     cols = []
     for c, _ in DOMAINS:
-        score = domain_score(c)
-        band = band_of(score, level)
-        cols += [score.alias(c), band.alias(f"{c}_band"),
-                 top_two(band, level).alias(f"{c}_top_two"),
+        band = F.col(f"{c}_band")
+        cols += [F.col(c), band, top_two(band, level).alias(f"{c}_top_two"),
                  bottom_two(band, level).alias(f"{c}_bottom_two")]
-    return outcomes.select(*IDENTITY, *cols)
+    return banded.select(*IDENTITY, *cols)
 
 
 def outcomes_latest(combined: DataFrame) -> DataFrame:

@@ -41,6 +41,21 @@ def test_band_edges_and_flags(spark):
         (4, False, True), (5, False, True), (8, True, False), (9, True, False), (None, None, None)]
 
 
+def test_each_outcome_band_is_worked_out_once(spark):
+    texts, scores = ", ".join(f"{c} string" for c in nat.IDENTITY), [c for c, _ in nat.DOMAINS]
+    numbers = ", ".join(f"{c} double, {c}_nb double" for c in scores)
+    row = dict.fromkeys(nat.IDENTITY) | {"reporting_test": "YR7P"} | {x: None for c in scores for x in (c, f"{c}_nb")}
+    rows = [row, row, row | {"reporting_test": None, "reading_nb": 582.0}, row | {"reading": 582.0, "reading_nb": 1.0}]
+    schema = f"{texts}, {numbers}"
+    df = spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema)
+    combined = nat.outcomes_combined(df)
+    assert sorted(map(str, (tuple(r) for r in combined.select(
+        "reading", "reading_band", "reading_top_two", "reading_bottom_two", "writing_band").collect()))) == [
+        "(582.0, 8, None, None, None)", "(582.0, 8, True, False, None)", *["(None, None, None, None, None)"] * 2]
+    flags, bands = combined._jdf.queryExecution().optimizedPlan().toString().split("\n", 1)
+    assert "lambdafunction" not in flags and "lambdafunction" in bands
+
+
 def test_logistic_hand_case(spark):
     rows = [(1, -100.0, y) for y in (1, 0, 0, 0)] + [(1, 100.0, y) for y in (1, 1, 1, 0)]
     df = spark.createDataFrame(rows, "g int, x double, y int")

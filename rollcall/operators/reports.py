results_rollup: count students before forming subsets

Symptom: The rollup spilled to disk when it counted students.
Evidence: Each student's rows were copied for eight subsets and grouped by student and subset. On tables a hundred times sf0.1, one stage spilled 2,480 MB and wrote 2,719 MB of shuffle.
Fix: A student's first row with equal values in a subset is marked, marks add up for each school and set of values, and only these totals are copied for the subsets.
Effect: at 1 GB of input CPU 1047 -> 522 s, shuffle 4.45 -> 1.69 GB, spill 2.34 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 973 -> 1008 MB; at 6 GB of input CPU 4226 -> 2682 s, shuffle 32.59 -> 10.91 GB, spill 15.22 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 1644 -> 1896 MB; with hot keys, at 1 GB of input CPU 814 -> 670 s, shuffle 4.24 -> 1.59 GB, spill 2.23 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 973 -> 974 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.lookups import MAX_BROADCAST_ROWS, map_lookup
@@ -315,10 +315,12 @@ def results_rollup(results: DataFrame) -> DataFrame:
     """Result and student totals for every subset of school, year, learning area and type.
 
     Students are counted without a distinct count: results are first added up
-    to one row per student, subset and values, where the student counts once,
-    and those rows add up.  A student belongs to one school, so totals across
-    schools are sums of the schools' own.  ``grouped_by`` names the columns of
-    the subset, which tells a missing learning area from a column left out.
+    to one row per student and values, and of each student's rows with equal
+    values in a subset only the first counts the student there.  These counts
+    add up before subsets are formed, so no row is held for each student and
+    subset.  A student belongs to one school, so totals across schools are
+    sums of the schools' own.  ``grouped_by`` names the columns of the subset,
+    which tells a missing learning area from a column left out.
     """
     inner = ["year", "learning_area", "type"]
     measures = [F.sum(c).alias(c) for c in ("results", "scored_results")]
@@ -326,11 +328,23 @@ def results_rollup(results: DataFrame) -> DataFrame:
                  .agg(F.count("*").alias("results"), F.count("result_score").alias("scored_results")))
     subsets = [[c for i, c in enumerate(inner) if mask >> i & 1] for mask in range(2 ** len(inner))]
     types = dict(per_value.dtypes)
-    spread = F.explode(F.array(*[F.struct(F.lit(",".join(s)).alias("columns"), *[
-        (F.col(c) if c in s else F.lit(None).cast(types[c])).alias(c) for c in inner]) for s in subsets]))
-    per_student = (per_value.select("school_id", "student_code", "results", "scored_results", spread.alias("of"))
-                   .groupBy("school_id", "student_code", "of").agg(*measures))
-    by_school = per_student.groupBy("school_id", "of").agg(*measures, F.count("*").alias("students"))
+    # Every subset begins one of the turns of the columns, and each turn is sorted once for all its subsets.
+    firsts, counts = per_value, {frozenset(inner): F.count("*")}
+    for turn in range(len(inner)):
+        order = inner[turn:] + inner[:turn]
+        for n in range(min(turn, 1), len(inner)):
+            place = F.row_number().over(Window.partitionBy("school_id", "student_code", *order[:n]).orderBy(*order[n:]))
+            flag = f"first_{turn}_{n}"
+            firsts = firsts.withColumn(flag, place == 1)
+            counts[frozenset(order[:n])] = F.count_if(flag)
+    students = [f"students_{i}" for i in range(len(subsets))]
+    by_value = firsts.groupBy("school_id", *inner).agg(
+        *measures, *[counts[frozenset(s)].alias(name) for s, name in zip(subsets, students)])
+    of = [F.struct(F.lit(",".join(s)).alias("columns"), *[
+        (F.col(c) if c in s else F.lit(None).cast(types[c])).alias(c) for c in inner]) for s in subsets]
+    spread = F.inline(F.array(*[F.struct(o.alias("of"), F.col(name).alias("students")) for o, name in zip(of, students)]))
+    by_school = (by_value.select("school_id", "results", "scored_results", spread)
+                 .groupBy("school_id", "of").agg(*measures, F.sum("students").alias("students")))
     overall = by_school.groupBy("of").agg(*measures, F.sum("students").alias("students"))
     with_school = by_school.withColumn("grouped_by", F.concat_ws(",", F.lit("school_id"), F.nullif("of.columns", F.lit(""))))
     without = overall.withColumn("grouped_by", F.col("of.columns")).withColumn(

@@ -22,6 +22,23 @@ def test_summary_rounds_half_even_on_the_exact_mean(spark):
     assert [r["academic"] for r in got] == [0.62]
 
 
+def test_rollup_counts_students_before_it_forms_subsets(spark):
+    rows = [(1, "S1", "2022-06-30", "Maths", "Academic", 0.5), (1, "S1", "2022-06-30", "Maths", "Academic", 0.5),
+            (1, "S1", "2023-06-30", None, "Academic", None), (1, None, "2023-06-30", "Maths", "Effort", 0.5),
+            (1, None, "2022-06-30", None, "Effort", 0.5), (2, "S1", "2022-06-30", "Maths", "Effort", 0.5)]
+    fact = spark.createDataFrame(rows, "school_id bigint, student_code string, time string, learning_area string, "
+                                       "type string, result_score double").withColumn("time", F.to_date("time"))
+    rollup = rep.results_rollup(fact)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in rollup.collect()}
+    assert got["", None, None, None, None] == (6, 5, 3)
+    assert got["school_id", 1, None, None, None] == (5, 4, 2)
+    assert got["learning_area", None, None, None, None] == (2, 1, 2)
+    assert got["year,type", None, 2022, None, "Effort"] == (2, 2, 2)
+    assert got["school_id,year,learning_area,type", 1, 2022, "Maths", "Academic"] == (2, 2, 1)
+    above, _ = rollup._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)
+    assert "student_code" not in above
+
+
 def test_attendance_codes(spark):
     rows = [(1, "S1", "2023-02-01", "Year 7", 100, 200, "f"),
             (1, "S2", "2023-02-01", "Year 7", 100, 804, "f"),
